@@ -20,8 +20,6 @@ SLASH_PATTERN = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]
 DOTTED_PATTERN = r"^([0-9]{2})[.]([0-9]{2})[.]([0-9]{4})$"
 EPOCH_MS_PATTERN = r"^[0-9]{13}$"
 
-_UTC = F.lit("UTC")
-
 
 def _parts(c: Column, pattern: str, groups: list[int]) -> list[Column]:
     return [F.regexp_extract(c, pattern, g).cast("int") for g in groups]
@@ -33,7 +31,7 @@ def _from_fields(c: Column, pattern: str, y: int, mo: int, d: int, time_groups=N
         hh, mi, ss = _parts(c, pattern, time_groups)
     else:
         hh, mi, ss = F.lit(0), F.lit(0), F.lit(0)
-    return F.try_make_timestamp(yy, mm, dd, hh, mi, ss.cast("decimal(8,6)"), _UTC)
+    return F.try_make_timestamp(yy, mm, dd, hh, mi, ss.cast("decimal(8,6)"), F.lit("UTC"))
 
 
 def parse_time_basic(c: Column) -> Column:

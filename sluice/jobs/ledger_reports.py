@@ -103,3 +103,70 @@ def partition_file_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.withColumn("planned_files", planned_files(F.col("total_bytes"), TARGET_FILE_BYTES)).withColumn(
         "compact", F.col("files") > F.col("planned_files")
     )
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what these jobs return.
+
+_LAST_EVENT_SQL = """
+WITH e AS (SELECT DISTINCT input, content_hash, status, event_ts, error, attempt, seq FROM load_runs),
+     last AS (SELECT *, row_number() OVER (PARTITION BY input ORDER BY seq DESC) AS rn,
+                     count(*) OVER (PARTITION BY input) AS events FROM e)
+"""
+
+LOAD_LEDGER_SQL = _LAST_EVENT_SQL + """
+SELECT input, content_hash, status, event_ts, error, attempt, CAST(events AS BIGINT) AS events FROM last WHERE rn = 1
+"""
+
+CHANGED_INPUTS_SQL = _LAST_EVENT_SQL + """
+, cur AS (SELECT path, file_id, lower(content_sha256) AS content_sha256,
+                 row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn FROM input_files)
+SELECT c.path, c.file_id, c.content_sha256, l.status AS last_status,
+       CASE WHEN l.input IS NULL THEN 'new'
+            WHEN l.content_hash IS NULL OR lower(l.content_hash) <> c.content_sha256 THEN 'changed'
+            WHEN l.status <> 'completed' THEN 'retry' ELSE 'skip' END AS decision
+FROM cur c LEFT JOIN (SELECT * FROM last WHERE rn = 1) l ON l.input = c.path
+WHERE c.rn = 1
+"""
+
+RUN_ATTEMPT_STATS_SQL = """
+WITH e AS (SELECT DISTINCT input, content_hash, status, event_ts, error, attempt, seq FROM load_runs)
+SELECT input, max(attempt) AS attempts, CAST(count(*) FILTER (WHERE status = 'failed') AS BIGINT) AS failures,
+       arg_min(event_ts, seq) AS first_ts, arg_max(event_ts, seq) AS last_ts,
+       CAST(floor((epoch_us(arg_max(event_ts, seq)) - epoch_us(arg_min(event_ts, seq))) / 1000000) AS BIGINT) AS seconds,
+       arg_max(status, seq) AS final_status,
+       arg_max(error, seq) FILTER (WHERE status = 'failed') AS last_error
+FROM e GROUP BY input
+"""
+
+LEDGER_SUCCESS_TALLY_SQL = _LAST_EVENT_SQL + """
+, s AS (SELECT status, count(*) AS inputs FROM last WHERE rn = 1 GROUP BY status)
+SELECT status, CAST(inputs AS BIGINT) AS inputs, inputs / (SELECT sum(inputs) FROM s)::DOUBLE AS share,
+       (SELECT bool_and(status = 'completed') FROM s) AS all_ok
+FROM s
+"""
+
+STUCK_RUNS_SQL = _LAST_EVENT_SQL + """
+SELECT input, event_ts AS started_at, attempt,
+       (epoch_us((SELECT max(event_ts) FROM load_runs)) - epoch_us(event_ts)) / 3600000000.0 AS hours_idle
+FROM last WHERE rn = 1 AND status = 'processing'
+  AND epoch_us((SELECT max(event_ts) FROM load_runs)) - epoch_us(event_ts) > 3600000000
+"""
+
+CONTENT_COPY_GROUPS_SQL = """
+SELECT lower(content_sha256) AS content_sha256, list_sort(list(DISTINCT path)) AS paths,
+       CAST(count(*) AS BIGINT) AS deliveries, CAST(sum(size_bytes) AS BIGINT) AS total_bytes
+FROM input_files GROUP BY 1 HAVING count(DISTINCT path) >= 2
+"""
+
+PARTITION_FILE_PLAN_SQL = """
+WITH cur AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) AS rn FROM input_files),
+     g AS (SELECT regexp_extract(path, 'ingestion_date=([^/]+)', 1) AS ingestion_date, count(*) AS files,
+                  sum(size_bytes) AS total_bytes, count(*) FILTER (WHERE size_bytes < 33554432) AS small_files
+           FROM cur WHERE rn = 1 GROUP BY 1)
+SELECT ingestion_date, CAST(files AS BIGINT) AS files, CAST(total_bytes AS BIGINT) AS total_bytes,
+       CAST(small_files AS BIGINT) AS small_files,
+       CAST(greatest(1, ceil(total_bytes / 134217728)) AS BIGINT) AS planned_files,
+       files > greatest(1, ceil(total_bytes / 134217728)) AS compact
+FROM g
+"""

@@ -301,3 +301,68 @@ def table_as_of_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repartition_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed rows hash-clustered by ingestion date; the rows do not change."""
     return repartition_by(_landing(spark, tables_dir), ["ingestion_date"])
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some of these jobs return.
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH per_row AS (SELECT *, count(*) AS n FROM txn_landing GROUP BY ALL)
+SELECT order_id, load_id, CAST(sum(n) AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS distinct_rows,
+       CASE WHEN count(*) = 1 THEN 'exact' ELSE 'conflict' END AS kind
+FROM per_row GROUP BY order_id, load_id HAVING sum(n) >= 2
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT *, CAST(count(*) AS BIGINT) AS copies FROM txn_landing GROUP BY ALL HAVING count(*) >= 2
+"""
+
+HOT_KEY_REPORT_SQL = """
+WITH k AS (SELECT NULLIF(upper(trim(customer_id)), '') AS customer_key FROM txn_landing),
+     c AS (SELECT customer_key, count(*) AS rows FROM k WHERE customer_key IS NOT NULL GROUP BY 1),
+     r AS (SELECT *, rank() OVER (ORDER BY rows DESC) AS rnk FROM c)
+SELECT CAST(rnk AS INTEGER) AS rank, customer_key, CAST(rows AS BIGINT) AS rows,
+       rows / (SELECT count(*) FROM txn_landing)::DOUBLE AS share
+FROM r WHERE rnk <= 10
+"""
+
+ORPHAN_CUSTOMER_REFS_SQL = """
+WITH k AS (SELECT NULLIF(upper(trim(customer_id)), '') AS customer_key, trim(order_id) AS o, load_id FROM txn_landing),
+     a AS (SELECT DISTINCT upper(trim(customer_ref)) AS customer_key FROM accounts)
+SELECT customer_key, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT o) AS BIGINT) AS orders,
+       min(load_id) AS first_load, max(load_id) AS last_load
+FROM k WHERE customer_key IS NOT NULL AND customer_key NOT IN (SELECT customer_key FROM a WHERE customer_key IS NOT NULL)
+GROUP BY customer_key
+"""
+
+LATEST_PER_KEY_SQL = """
+WITH d AS (SELECT DISTINCT *, NULLIF(trim(order_id), '') AS order_key FROM txn_landing),
+     k AS (SELECT * FROM d WHERE order_key IS NOT NULL),
+     top AS (SELECT order_key, max(load_id * 100000000 + line_no) AS pos, count(*) AS versions FROM k GROUP BY 1),
+     tops AS (SELECT k.order_key, k.load_id, k.line_no, k.status, k.amount, t.versions
+            FROM k JOIN top t ON k.order_key = t.order_key AND k.load_id * 100000000 + k.line_no = t.pos)
+SELECT order_key, min(load_id) AS load_id, min(line_no) AS line_no,
+       CASE WHEN count(*) = 1 THEN min(status) END AS status,
+       CASE WHEN count(*) = 1 THEN min(amount) END AS amount,
+       CAST(min(versions) AS BIGINT) AS versions, count(*) > 1 AS conflict
+FROM tops GROUP BY order_key
+"""
+
+LOAD_VOLUME_BY_DAY_SQL = """
+WITH a AS (SELECT *, CASE WHEN regexp_matches(regexp_replace(amount, '^\\s+|\\s+$', '', 'g'),
+                   '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                 THEN TRY_CAST(regexp_replace(amount, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS v
+           FROM txn_landing)
+SELECT ingestion_date, CAST(count(DISTINCT load_id) AS BIGINT) AS loads, CAST(count(DISTINCT source_file) AS BIGINT) AS files,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT NULLIF(trim(order_id), '')) AS BIGINT) AS orders,
+       sum(v) FILTER (WHERE isfinite(v)) AS amount_total
+FROM a GROUP BY ingestion_date
+"""
+
+TABLE_AS_OF_SQL = """
+WITH ids AS (SELECT DISTINCT load_id FROM txn_landing),
+     n AS (SELECT load_id AS n FROM ids ORDER BY load_id LIMIT 1 OFFSET (SELECT (count(*) - 1) // 2 FROM ids)),
+     d AS (SELECT DISTINCT * FROM txn_landing WHERE load_id <= (SELECT n FROM n)),
+     r AS (SELECT *, rank() OVER (PARTITION BY order_id ORDER BY load_id DESC, line_no DESC) AS rk FROM d)
+SELECT * EXCLUDE (rk) FROM r WHERE rk = 1
+"""

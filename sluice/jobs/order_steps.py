@@ -274,3 +274,48 @@ def legacy_chain_rejected(spark: SparkSession, tables_dir: str) -> bool:
     except SpecError:
         return True
     return False
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some of these jobs return.
+
+# amount under the loader's number rule, as a DuckDB expression.
+AMOUNT_AS_DOUBLE_SQL = r"""
+CASE
+  WHEN regexp_matches(regexp_replace(amount, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+    THEN TRY_CAST(regexp_replace(amount, '^\s+|\s+$', '', 'g') AS DOUBLE)
+  WHEN regexp_matches(lower(regexp_replace(amount, '^\s+|\s+$', '', 'g')), '^[+-]?nan$') THEN 'nan'::DOUBLE
+  WHEN lower(regexp_replace(amount, '^\s+|\s+$', '', 'g')) IN ('infinity', '+infinity') THEN 'inf'::DOUBLE
+  WHEN lower(regexp_replace(amount, '^\s+|\s+$', '', 'g')) = '-infinity' THEN '-inf'::DOUBLE
+END"""
+
+CHECK_NON_NULL_SQL = """
+SELECT 'non_null' AS rule, c AS subject, CAST(n AS BIGINT) AS violations, n = 0 AS passed FROM (
+  SELECT 'order_id' AS c, count(*) FILTER (WHERE order_id IS NULL) AS n FROM txn_landing UNION ALL
+  SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM txn_landing UNION ALL
+  SELECT 'amount', count(*) FILTER (WHERE amount IS NULL) FROM txn_landing UNION ALL
+  SELECT 'note', count(*) FILTER (WHERE note IS NULL) FROM txn_landing)
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'unique' AS rule, 'order_id,load_id' AS subject, CAST(count(*) AS BIGINT) AS violations, count(*) = 0 AS passed
+FROM (SELECT order_id, load_id FROM txn_landing GROUP BY ALL HAVING count(*) > 1)
+"""
+
+CHECK_PREDICATE_SQL = f"""
+SELECT 'custom' AS rule, 'amount >= 0' AS subject, CAST(count(*) AS BIGINT) AS violations, count(*) = 0 AS passed
+FROM (SELECT {AMOUNT_AS_DOUBLE_SQL} AS amount FROM txn_landing) WHERE NOT (amount >= 0)
+"""
+
+EXPR_CONDITIONAL_SQL = f"""
+WITH b AS (SELECT order_id, load_id, line_no, upper(trim(status)) AS s, {AMOUNT_AS_DOUBLE_SQL} AS a,
+                  upper(trim(currency)) AS cur FROM txn_landing)
+SELECT order_id, load_id, line_no,
+  CASE WHEN s IN ('NEW', 'PAID') THEN 'open' WHEN s = 'SHIPPED' THEN 'done'
+       WHEN s IN ('CANCELLED', 'REFUNDED') THEN 'void' ELSE 'unknown' END AS state,
+  CASE WHEN coalesce(a < 0 AND NOT isnan(a), false) OR coalesce(s = 'REFUNDED', false) THEN true
+       WHEN a IS NOT NULL THEN false END AS is_refund,
+  CASE WHEN cur IS NULL OR cur = '' THEN 'USD' ELSE cur END AS currency_or_default,
+  CASE WHEN isnan(a) THEN false ELSE a BETWEEN 0 AND 10 END AS small
+FROM b
+"""
