@@ -70,3 +70,12 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def move_own_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file this process wrote into place (one rename on the file system)."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
