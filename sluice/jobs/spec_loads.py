@@ -66,3 +66,20 @@ def merge_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(fresh_dir(spark, "sample-spec-counts"))
     result = sample_spec_load_run(spark, landing, store)
     return result["outcome"]
+
+
+def spec_run(spark: SparkSession, tables_dir: str, spec_path: str = "configs/orders_daily.yml") -> DataFrame:
+    """One stored spec (its latest version) run end to end over every order drop.
+
+    Returns one row per load: ``load_id, status, error`` as the run ledger
+    records it.  The raw and processed tables stay in the run's folder.
+    """
+    from sluice.jobs.specs import latest_specs
+
+    specs = latest_specs(input_table(spark, tables_dir, "spec_files")).filter(F.col("spec_path") == spec_path)
+    text = specs.collect()[0]["spec_yaml"]
+    landing = input_table(spark, tables_dir, "txn_landing")
+    store = TableStore(fresh_dir(spark, "spec-run"))
+    result = replay_spec_loads(spark, load_spec(text), landing, store)
+    rows = [(int(k), s, e) for k, (s, e) in sorted(result["status"].items())]
+    return spark.createDataFrame(rows, "load_id bigint, status string, error string")
