@@ -57,10 +57,11 @@ def read_stored(spark: SparkSession, target: str, schema: StructType | None = No
 
 
 def _writer(df: DataFrame, mode: str, partition_by: list[str] | None):
-    w = df.write.mode(mode)
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    return w
+        # Cluster rows by partition value so each folder gets few files; adaptive
+        # execution splits a skewed value over several tasks and merges small ones.
+        return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    return df.write.mode(mode)
 
 
 def _save(df: DataFrame, target: str, mode: str, partition_by: list[str] | None) -> None:
@@ -100,7 +101,7 @@ def write_if_absent(df: DataFrame, target: str, mode: str = "errorifexists", par
 def replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; others stay untouched."""
     spark = df.sparkSession
-    w = _writer(df, "overwrite", partition_by).option("partitionOverwriteMode", "dynamic")
+    w = df.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     if is_path(target):
         w.parquet(target)
     else:
@@ -156,11 +157,13 @@ def merge_into(
         return {"created": True, "inserted": None, "partitions": None}
     schema = table_schema(df, partition_by)
     stored = read_stored(spark, target, schema)
-    source = align_to(df, stored)
-    check_merge_cardinality(stored.select(*keys), source.select(*keys), keys)
-
     staging = fresh_dir(spark, "merge-stage")
     try:
+        # Materialize the batch once: every later step reads it, not its lineage.
+        align_to(df, stored).write.mode("overwrite").parquet(staging + "/batch")
+        source = spark.read.schema(schema).parquet(staging + "/batch")
+        check_merge_cardinality(stored.select(*keys), source.select(*keys), keys)
+
         if partition_by:
             # Partitions touched: those of the batch and of stored rows with a batch key.
             batch_keys = source.filter(non_null_keys(source, keys)).select(*keys).distinct()
@@ -171,8 +174,8 @@ def merge_into(
             ]
             stored_touched = stored.filter(_in_partitions(partition_by, touched))
             merged = merge_rows(stored_touched, source, keys, check=False)
-            merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-            staged = spark.read.schema(schema).parquet(staging)
+            _writer(merged, "overwrite", partition_by).parquet(staging + "/merged")
+            staged = spark.read.schema(schema).parquet(staging + "/merged")
             present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
             replace_partitions(staged, target, partition_by)
             emptied = [tv for tv in touched if tv not in present]
@@ -180,8 +183,8 @@ def merge_into(
                 empty_partitions(spark, target, partition_by, emptied, schema)
             return {"created": False, "partitions": len(touched)}
         merged = merge_rows(stored, source, keys, check=False)
-        merged.write.mode("overwrite").parquet(staging)
-        write_overwrite(spark.read.schema(schema).parquet(staging), target)
+        merged.write.mode("overwrite").parquet(staging + "/merged")
+        write_overwrite(spark.read.schema(schema).parquet(staging + "/merged"), target)
         return {"created": False, "partitions": None}
     finally:
         remove_own_dir(spark, staging)
