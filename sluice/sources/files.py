@@ -21,6 +21,9 @@ EXACT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # An unquoted empty field reads as NULL (through this sentinel), a quoted one as ''.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
