@@ -42,3 +42,8 @@ def ascii_lower_table(separators: bytes) -> bytes:
     for b in separators:
         table[b] = 32
     return bytes(table)
+
+
+def hex64(number: Column) -> Column:
+    """A 64-bit number as 16 lower-case hexadecimal digits."""
+    return F.lower(F.lpad(F.hex(number), 16, "0"))

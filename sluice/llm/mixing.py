@@ -107,10 +107,13 @@ def mix_schedule(
 
 
 def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
-    """``docs`` sorted by their slots, over partitions that each hold a stretch of the stream."""
+    """``docs`` sorted by their slots, over partitions that each hold a stretch of the stream.
+
+    Rows that repeat an id stand side by side.
+    """
     plan = mix_schedule(docs, weights, id_col=id_col, source_col=source_col)
-    places = plan.select(F.col(id_col).alias("placed_id"), "slot", "place")
+    places = plan.groupBy(F.col(id_col).alias("place_id")).agg(F.min(F.struct("slot", "place")).alias("at"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    rows = docs.select(row, F.col(id_col).alias("placed_id")).join(places, "placed_id")
-    ordered = rows.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")
+    rows = docs.select(row, F.col(id_col).alias("id")).join(places, F.col("id").eqNullSafe(F.col("place_id")))
+    ordered = rows.repartitionByRange("at").sortWithinPartitions("at")
     return ordered.select("row.*")

@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import exact_dedup, licenses, mixing, packing, simhash_dedup, token_counts, toxicity
-from sluice.llm.common import crc_bucket
+from sluice.llm import (
+    exact_dedup, fingerprints, licenses, mixing, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
+)
+from sluice.llm.common import crc_bucket, hex64
 
 LABEL_FOLDS, HELD_OUT_LABELS = 4, 2
 
@@ -26,6 +28,24 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, and how alike they and the next document are.
+
+    ``n_near`` counts the documents within three bits, for each hundredth id.
+    """
+    found = fingerprints.near_counts(fingerprints.edit_fingerprints(_table(spark, tables_dir, "documents")))
+    own, edited, following = (F.col(c) for c in ("fp", "edited_fp", "next_fp"))
+    return found.select(
+        "doc_id", "n_chars", "edited_sha256", hex64(own).alias("fingerprint"), hex64(edited).alias("edited_fingerprint"),
+        fingerprints.likeness(own, edited).alias("near_edited"), fingerprints.likeness(own, following).alias("near_next"), "n_near",
+    )
+
+
+def remove_repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document once passages that an earlier document has are removed."""
+    return repeated_spans.remove_repeated_spans(_table(spark, tables_dir, "documents"))
+
+
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for each document, from a model that never saw the held-out quarter's labels."""
     docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
@@ -58,7 +78,7 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of each document, by fingerprints at most three bits apart."""
     found = simhash_dedup.near_duplicate_groups(_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", simhash_dedup.hex64(F.col("fp")).alias("fingerprint"), "component_id")
+    return found.select("doc_id", hex64(F.col("fp")).alias("fingerprint"), "component_id")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,10 +66,6 @@ def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
     return simhash(text)
 
 
-def hex64(number: Column) -> Column:
-    return F.lower(F.lpad(F.hex(number), 16, "0"))
-
-
 def _signed(n: int) -> int:
     return n - (1 << 64) if n >> 63 else n
 
