@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    exact_dedup, fingerprints, licenses, mixing, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
+    exact_dedup, fingerprints, language_model, licenses, mixing, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
 )
-from sluice.llm.common import crc_bucket, hex64
+from sluice.llm.common import crc_bucket, hex64, whole_text
 
 LABEL_FOLDS, HELD_OUT_LABELS = 4, 2
+TEXT_FOLDS, HELD_OUT_TEXTS = 5, 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,6 +58,17 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of each document under an n-gram model that never saw the held-out fifth."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = crc_bucket("doc_id", TEXT_FOLDS) == HELD_OUT_TEXTS
+    model = language_model.train(docs.where(~held_out))
+    scores = language_model.model_scores(whole_text("text"), model)
+    return docs.select("doc_id", held_out.alias("held_out"), scores.alias("s")).select(
+        "doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score"
+    )
+
+
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE tokens of each document, and how much of it fits 512 of them."""
     return token_counts.token_counts(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), limit=512)
