@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import whole_text
+from sluice.llm.common import staged, whole_text
 from sluice.llm.licenses import words_of
 
 #: Labelled rows that a model learns from at most.
@@ -45,6 +45,7 @@ IDENTITY_TERMS = [
     "people immigrants migrants refugees foreigners natives".split(),
     "people disabled deaf blind autistic elderly young".split(),
 ]
+IDENTITY = frozenset(t.encode() for family in IDENTITY_TERMS for t in family)
 
 
 def features(text: bytes) -> set[bytes]:
@@ -74,53 +75,52 @@ def swaps(words: set[bytes]) -> Counter[tuple[bytes, bytes]]:
     return out
 
 
-def telling(found: list[set[bytes]], labels: list[int], min_texts: int, least_z: float = 3.0) -> set[bytes]:
-    """Features in at least ``min_texts`` texts whose share differs between the labels by over ``least_z`` standard errors."""
-    counts = [Counter(), Counter()]
-    for own, label in zip(found, labels):
-        counts[label].update(own)
-    sizes = [max(1, labels.count(0)), max(1, labels.count(1))]
-    out = set()
-    for f in counts[1].keys() | counts[0].keys():
-        a, b = counts[0][f], counts[1][f]
-        if a + b >= min_texts:
-            share = (a + b) / sum(sizes)
-            error = math.sqrt(max(share * (1 - share), 1e-9) * (1 / sizes[0] + 1 / sizes[1]))
-            if abs(a / sizes[0] - b / sizes[1]) >= least_z * error:
-                out.add(f)
-    return out
+@F.arrow_udf("array<binary>")
+def text_features(texts: pa.Array) -> pa.Array:
+    return pa.array((list(features(t.as_buffer().to_pybytes())) for t in texts), pa.list_(pa.binary()))
+
+
+def telling_features(sample: DataFrame, min_texts: int = 5, least_z: float = 3.0) -> set[bytes]:
+    """Features in at least ``min_texts`` texts of ``sample(text, y)`` whose share differs between the labels by over
+    ``least_z`` standard errors."""
+    sizes = {r["y"]: r["n"] for r in sample.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
+    clean, toxic = (max(1, sizes.get(y, 0)) for y in (0, 1))
+    counts = sample.select("y", F.explode(text_features("text")).alias("f")).groupBy("f").agg(
+        F.sum(1 - F.col("y")).alias("a"), F.sum("y").alias("b")
+    )
+    share = (F.col("a") + F.col("b")) / (clean + toxic)
+    error = F.sqrt(F.greatest(share * (1 - share), F.lit(1e-9)) * (1 / clean + 1 / toxic))
+    differs = F.abs(F.col("a") / clean - F.col("b") / toxic) >= least_z * error
+    return {bytes(r["f"]) for r in counts.where((F.col("a") + F.col("b") >= min_texts) & differs).select("f").collect()}
 
 
 def fit(
-    texts: list[bytes], labels: list[int], min_texts: int = 5, l1: float = 5e-4, swap_penalty: float = 1.0, steps: int = 300
+    found: list[set[bytes]], labels: list[int], l1: float = 5e-4, swap_penalty: float = 1.0, steps: int = 300
 ) -> ToxicityModel:
-    """Logistic regression on the presence of features by proximal gradient steps.
+    """Logistic regression on the features ``found`` in each text, by proximal gradient steps.
 
     ``swap_penalty`` weighs the mean squared change of score over all swapped versions of the texts.
     """
-    if not texts:
+    if not found:
         return ToxicityModel({}, -30.0)
-    found = [features(t) for t in texts]
-    identity = {t.encode() for family in IDENTITY_TERMS for t in family}
-    column = {f: i for i, f in enumerate(sorted(identity | telling(found, labels, min_texts)))}
+    column = {f: i for i, f in enumerate(sorted(IDENTITY.union(*found)))}
     rows, cols, changes = [], [], Counter()
     for i, own in enumerate(found):
-        known = own & column.keys()
-        rows.append(np.full(len(known), i, np.int32))
-        cols.append(np.array([column[f] for f in known], np.int32))
+        rows.append(np.full(len(own), i, np.int32))
+        cols.append(np.array([column[f] for f in own], np.int32))
         changes.update(swaps(own))
     row, col, y = np.concatenate(rows), np.concatenate(cols), np.array(labels, float)
     old = np.array([column[a] for a, _ in changes], int)
     new = np.array([column[b] for _, b in changes], int)
-    times = np.array(list(changes.values()), float) / len(texts)
+    times = np.array(list(changes.values()), float) / len(found)
     w, bias = np.zeros(len(column)), math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
     ahead, ahead_bias, momentum = w, bias, 1.0
-    frequency = np.bincount(col, minlength=len(column)) / len(texts)
+    frequency = np.bincount(col, minlength=len(column)) / len(found)
     around = np.bincount(old, times, len(column)) + np.bincount(new, times, len(column)) if len(old) else 0.0
-    step = 1 / (0.25 * np.maximum(frequency, 1e-3) * max(1.0, math.sqrt(len(col) / len(texts))) + 4 * swap_penalty * around)
+    step = 1 / (0.25 * np.maximum(frequency, 1e-3) * max(1.0, math.sqrt(len(col) / len(found))) + 4 * swap_penalty * around)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(ahead_bias + np.bincount(row, ahead[col], len(texts)), -30, 30)))
-        slope = np.bincount(col, (p - y)[row], len(column)) / len(texts)
+        p = 1 / (1 + np.exp(-np.clip(ahead_bias + np.bincount(row, ahead[col], len(found)), -30, 30)))
+        slope = np.bincount(col, (p - y)[row], len(column)) / len(found)
         if len(old):
             change = 2 * swap_penalty * times * (ahead[old] - ahead[new])
             slope += np.bincount(old, change, len(column)) - np.bincount(new, change, len(column))
@@ -145,8 +145,15 @@ def train(
     """Fit a model to the ``max_rows`` labelled rows whose ids have the lowest hashes."""
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("y"))
     chosen = known.orderBy(F.xxhash64(id_col), id_col, "y").limit(max_rows)
-    sample = docs.select(id_col, whole_text(text_col).cast("binary").alias("words")).join(chosen, id_col).select("words", "y").toArrow()
-    return fit(sample["words"].to_pylist(), sample["y"].to_pylist())
+    sample = staged(docs.select(id_col, whole_text(text_col).alias("text")).join(chosen, id_col).select("text", "y"), "labelled")
+    wanted = telling_features(sample) | IDENTITY
+
+    @F.arrow_udf("array<binary>")
+    def known_features(texts: pa.Array) -> pa.Array:
+        return pa.array((sorted(features(t.as_buffer().to_pybytes()) & wanted) for t in texts), pa.list_(pa.binary()))
+
+    rows = sample.select("y", known_features("text").alias("found")).toArrow()
+    return fit([set(f) for f in rows["found"].to_pylist()], rows["y"].to_pylist())
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
