@@ -60,11 +60,11 @@ def from_steps(steps: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Names of the trie's levels on the workers, the sizes of its levels, and the training tokens."""
+    """Names of the files of the trie's levels on the workers, the sizes of its levels, and the training tokens."""
 
-    words: str | None
-    grams: tuple[str, ...]
-    contexts: tuple[str, ...]
+    words: tuple[str, ...] | None
+    grams: tuple[tuple[str, ...], ...]
+    contexts: tuple[tuple[str, ...], ...]
     sizes: tuple[int, ...]
     tokens: int
 

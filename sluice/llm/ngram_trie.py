@@ -13,14 +13,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.unit_tokens import local_path
-from sluice.workspace import fresh_dir
+from sluice.llm.unit_tokens import local_path, shared_file
+from sluice.workspace import fresh_dir, list_files
 
 #: Keys in one file.
 BLOCK_KEYS = 1 << 21
@@ -78,9 +79,8 @@ class Block:
 class Level:
     """A whole level: its blocks in order of their keys."""
 
-    def __init__(self, folder: str):
-        parts = [os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-")]
-        self._blocks = sorted((Block(p) for p in parts if os.path.getsize(p) > 8 * _HEAD), key=lambda b: b.first)
+    def __init__(self, paths: list[str]):
+        self._blocks = sorted((Block(p) for p in paths if os.path.getsize(p) > 8 * _HEAD), key=lambda b: b.first)
         self._firsts = np.array([b.first for b in self._blocks], np.int64)
         self._starts = np.cumsum([0] + [b.size for b in self._blocks])
 
@@ -107,8 +107,10 @@ class Level:
         return out
 
 
-def write_level(rows: DataFrame, size: int, values: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], tag: str) -> str:
-    """Write ``rows(key, amount)``, ``size`` distinct keys, and send the level to all workers; returns its name there.
+def write_level(
+    rows: DataFrame, size: int, values: Callable[[np.ndarray, np.ndarray], list[np.ndarray]], tag: str
+) -> tuple[str, ...]:
+    """Write ``rows(key, amount)``, ``size`` distinct keys, and send the level to all workers; returns its files' names there.
 
     ``values`` makes the columns to keep from the keys and amounts of a block.
     """
@@ -123,15 +125,10 @@ def write_level(rows: DataFrame, size: int, values: Callable[[np.ndarray, np.nda
     path = fresh_dir(spark, tag)
     ordered = rows.repartitionByRange(-(-max(1, size) // BLOCK_KEYS), "key").sortWithinPartitions("key")
     ordered.mapInArrow(blocks, "block binary").select(F.col("block").cast("string")).write.text(path)
-    spark.sparkContext.addFile(path, recursive=True)
-    return os.path.basename(path)
+    return tuple(shared_file(spark, file) for file, _ in list_files(spark, path))
 
 
-_opened: dict[str, Level] = {}
-
-
-def level(name: str) -> Level:
+@lru_cache(maxsize=16)
+def level(names: tuple[str, ...]) -> Level:
     """A level sent to this worker, mapped once."""
-    if name not in _opened:
-        _opened[name] = Level(local_path(name))
-    return _opened[name]
+    return Level([local_path(n) for n in names])
