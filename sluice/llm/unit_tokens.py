@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 #: Unicode's White_Space characters; Python's \s also holds four control characters.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 #: Distinct units that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Units in one text given to the tokenizer; longer texts take more time a unit.
 ENCODED_AT_ONCE = 100
 
