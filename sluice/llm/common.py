@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.workspace import fresh_dir
+from sluice.workspace import fresh_dir, remove_own_dir
 
 #: Bytes that count as white space when a text is cut into words.
 SPACE_BYTES = b" \t\n\x0b\x0c\r"
 
 
+_written: dict[int, str] = {}
+
+
 def staged(df: DataFrame, tag: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
@@ -21,7 +24,15 @@ def staged(df: DataFrame, tag: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = fresh_dir(spark, tag)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _written[id(rows)] = path
+    return rows
+
+
+def discard(rows: DataFrame) -> None:
+    """Delete the files of a table that this process staged and no longer reads."""
+    if path := _written.pop(id(rows), None):
+        remove_own_dir(rows.sparkSession, path)
 
 
 def whole_text(text_col: str) -> Column:

@@ -25,18 +25,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import SPACE_BYTES, ascii_lower_table, staged, whole_text
+from sluice.llm.common import SPACE_BYTES, ascii_lower_table, discard, staged, whole_text
 from sluice.llm.ngram_trie import level, write_level
 
-ORDER = 3
+ORDER = 2
 MIN_COUNT = 2
 DISCOUNT = 0.6
 #: Steps in which logarithms to base 10 are kept.
-STEP = 1e-4
+STEP = 2e-4
 
 _WORDS = ascii_lower_table(SPACE_BYTES)
 #: Stands for the end token; no word has this number.
 END = 0
+#: Words are told apart by the upper 52 bits of their hashes.
+HASH_SHIFT = 12
 
 
 def stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,14 +46,14 @@ def stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     digest, hashes, sizes = xxhash.xxh64_intdigest, [END], []
     for t in texts:
         words = t.as_buffer().to_pybytes().translate(_WORDS).split()
-        hashes += [(digest(w) >> 2) | 1 for w in words]
+        hashes += [(digest(w) >> HASH_SHIFT) or 1 for w in words]
         hashes.append(END)
         sizes.append(len(words) + 1)
     return np.array(hashes, np.int64), np.array(sizes, np.int64)
 
 
 def to_steps(logarithm: np.ndarray) -> np.ndarray:
-    return np.round(-logarithm / STEP).astype(np.uint32)
+    return np.minimum(np.round(-logarithm / STEP), 65535).astype("<u2")
 
 
 def from_steps(steps: np.ndarray) -> np.ndarray:
@@ -116,9 +118,10 @@ def _counted(docs: DataFrame, model: NgramModel | None) -> DataFrame:
             if model is None:
                 keys = hashes[1:]
             else:
-                found = model.numbered(hashes)[0]
+                found, seen, _ = model.numbered(hashes)
                 keys = joined(found[-1], hashes, model.sizes[-1], len(found))
-                keys = keys[keys >= 0]
+                often = seen >= MIN_COUNT  # an n-gram is no more frequent than its words
+                keys = keys[(keys >= 0) & often & np.concatenate(([False], often[:-1]))]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(keys, return_counts=True)], ["key", "amount"])
 
     found = docs.mapInArrow(counts, "key long, amount long").groupBy("key").agg(F.sum("amount").alias("amount"))
@@ -132,7 +135,8 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramM
     size, tokens = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("amount"), F.lit(0))).first()
     if not size:
         return NgramModel(None, (), (), (), 0)
-    words = write_level(rows, size, lambda keys, amounts: [amounts], "words")
+    words = write_level(rows, size, lambda keys, amounts: [amounts.astype("<u4")], "words")
+    discard(rows)
     model = NgramModel(words, (), (), (size,), tokens)
     for n in range(2, order + 1):
         rows = _counted(texts, model)
@@ -149,14 +153,16 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramM
         masses = staged(contexts.agg((F.sum("amount") - DISCOUNT * F.count(F.lit(1))).alias("amount")), "contexts")
         backs = write_level(masses, masses.count(), left, "contexts")
 
-        def logs(keys: np.ndarray, amounts: np.ndarray, model=model, backs=backs, below=below, column=column, shorter=shorter) -> list[np.ndarray]:
+        def logs(keys: np.ndarray, amounts: np.ndarray, model=model, backs=backs, below=below, column=column, shorter=shorter, more=n < order) -> list[np.ndarray]:
             context, suffix = keys // shorter, keys % shorter
             lower = from_steps(level(below).value(suffix, 0)) if model.grams else model.base(level(below).value(suffix, 0))
             back = from_steps(level(backs).find(context, 0)[1])
             own = (amounts - DISCOUNT) / level(below).value(context, column)
-            return [to_steps(np.log10(own + 10 ** (back + lower))), amounts]
+            return [to_steps(np.log10(own + 10 ** (back + lower))), *([amounts.astype("<u4")] if more else [])]
 
         grams = write_level(rows, longer, logs, "ngrams")
+        for table in (rows, masses):
+            discard(table)
         model = NgramModel(words, (*model.grams, grams), (*model.contexts, backs), (*model.sizes, longer), tokens)
     return model
 

@@ -25,20 +25,22 @@ from sluice.workspace import fresh_dir, list_files
 
 #: Keys in one file.
 BLOCK_KEYS = 1 << 21
-_HEAD = 6  # numbers at the start of a file: first key, keys, bits of the lower part, pointers, bytes a lower part, columns
+#: Numbers at the start of a file: first key, keys, bits of the lower part, pointers, and the bytes of a lower part and of each of two values.
+_HEAD = 7
 
 
 def pack_block(keys: np.ndarray, values: list[np.ndarray]) -> bytes:
-    """One file: sorted distinct ``keys`` and 32-bit values for each."""
+    """One file: sorted distinct ``keys`` and one or two unsigned values for each."""
     first = int(keys[0])
     offsets = (keys - keys[0]).astype(np.uint64)
     low_bits = max(0, int(offsets[-1]) // len(keys)).bit_length()
     width = next(w for w in (1, 2, 4, 8) if low_bits <= 8 * w)
+    low_bits = min(8 * width, low_bits + 3)  # about eight keys share a pointer
     high = (offsets >> np.uint64(low_bits)).astype(np.int64)
     pointers = np.searchsorted(high, np.arange(int(high[-1]) + 2)).astype("<u4")
     low = (offsets & np.uint64((1 << low_bits) - 1)).astype(f"<u{width}").tobytes()
-    head = np.array([first, len(keys), low_bits, len(pointers), width, len(values)], "<i8").tobytes()
-    return b"".join([head, pointers.tobytes(), *(v.astype("<u4").tobytes() for v in values), low])
+    head = np.array([first, len(keys), low_bits, len(pointers), width, *([v.itemsize for v in values] + [0])[:2]], "<i8").tobytes()
+    return b"".join([head, pointers.tobytes(), *(v.tobytes() for v in values), low])
 
 
 class Block:
@@ -46,12 +48,14 @@ class Block:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        self.first, self.size, self._low_bits, n, width, columns = data[: 8 * _HEAD].view("<i8").tolist()
+        self.first, self.size, self._low_bits, n, width, *sizes = data[: 8 * _HEAD].view("<i8").tolist()
         at = 8 * _HEAD
         self._pointers = data[at : at + 4 * n].view("<u4")
         at += 4 * n
-        self.values = [data[at + 4 * self.size * c : at + 4 * self.size * (c + 1)].view("<u4") for c in range(columns)]
-        at += 4 * self.size * columns
+        self.values = []
+        for size in filter(None, sizes):
+            self.values.append(data[at : at + size * self.size].view(f"<u{size}"))
+            at += size * self.size
         self._low = data[at : at + width * self.size].view(f"<u{width}")  # the writer's line end follows
 
     def find(self, keys: np.ndarray) -> np.ndarray:
