@@ -10,6 +10,15 @@ from sluice.workspace import fresh_dir, remove_own_dir
 #: Bytes that count as white space when a text is cut into words.
 SPACE_BYTES = b" \t\n\x0b\x0c\r"
 
+#: Texts that a Python worker holds at once; Spark's own default is meant for short rows.
+TEXTS_AT_ONCE = 1000
+
+
+def read_texts(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with a column of whole texts, which go to Python workers in batches of ``TEXTS_AT_ONCE`` rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    return spark.read.parquet(path)
+
 
 _written: dict[int, str] = {}
 
@@ -24,6 +33,7 @@ def staged(df: DataFrame, tag: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = fresh_dir(spark, tag)
     df.write.parquet(path)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     rows = spark.read.schema(df.schema).parquet(path)
     _written[id(rows)] = path
     return rows

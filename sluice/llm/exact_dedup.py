@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from sluice.llm.common import ascii_lower_table, staged, whole_text
 
@@ -36,7 +37,7 @@ PROBES = 2
 _LOWER = ascii_lower_table(b"")
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
     """SHA-256 of each text after lower-casing A-Z."""
     return pa.array(

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from sluice.llm import (
     exact_dedup, fingerprints, language_model, licenses, mixing, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
 )
-from sluice.llm.common import crc_bucket, hex64, whole_text
+from sluice.llm.common import crc_bucket, hex64, read_texts, whole_text
 
 LABEL_FOLDS, HELD_OUT_LABELS = 4, 2
 TEXT_FOLDS, HELD_OUT_TEXTS = 5, 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+    return read_texts(spark, f"{tables_dir}/{name}.parquet")
 
 
 def _tokenizer(name: str) -> str:

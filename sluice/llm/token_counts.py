@@ -71,11 +71,13 @@ class PrefixCounter:
         return out
 
     def count(self, text: str) -> int:
-        return sum(map(len, self._tokens.of(self._cut(text)))) // 2
+        return self.prefixes([text])[0].total
 
-    def prefixes(self, text: str) -> PrefixCounts:
-        units = self._cut(text)
-        return PrefixCounts(self, text, units, np.fromiter(map(len, self._tokens.of(units)), np.int64, len(units)) // 2)
+    def prefixes(self, texts: list[str]) -> list[PrefixCounts]:
+        cut = [self._cut(t) for t in texts]
+        known = self._tokens.learn(cut)
+        tokens = (np.fromiter(map(len, map(known.__getitem__, units)), np.int64, len(units)) // 2 for units in cut)
+        return [PrefixCounts(self, *x) for x in zip(texts, cut, tokens)]
 
 
 @lru_cache(maxsize=2)
@@ -95,12 +97,8 @@ def token_counts(
 
     @F.arrow_udf("n_tokens long, fitting_chars long")
     def counted(texts: pa.Array) -> pa.Array:
-        own = counter(local_path(name))
-        tokens, fitting = [], []
-        for t in texts:
-            prefixes = own.prefixes(t.as_py())
-            tokens.append(prefixes.total)
-            fitting.append(prefixes.fitting(limit))
+        found = counter(local_path(name)).prefixes(texts.to_pylist())
+        tokens, fitting = [p.total for p in found], [p.fitting(limit) for p in found]
         return pa.StructArray.from_arrays([pa.array(tokens, pa.int64()), pa.array(fitting, pa.int64())], ["n_tokens", "fitting_chars"])
 
     text = whole_text(text_col)

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from sluice.llm.common import staged, whole_text
 from sluice.llm.licenses import words_of
@@ -75,7 +76,7 @@ def swaps(words: set[bytes]) -> Counter[tuple[bytes, bytes]]:
     return out
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(ArrayType(BinaryType()))
 def text_features(texts: pa.Array) -> pa.Array:
     return pa.array((list(features(t.as_buffer().to_pybytes())) for t in texts), pa.list_(pa.binary()))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark import SparkFiles
@@ -53,12 +54,13 @@ class UnitTokens:
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2")
 
-    def _learn(self, units: list[str]) -> None:
-        known = self._known
-        new = {u for u in units if u not in known}
+    def learn(self, texts: Iterable[list[str]]) -> dict[str, bytes]:
+        """Ids of all units of some texts, two little-endian bytes an id."""
+        known, all_units = self._known, set().union(*texts)
+        new = all_units.difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = set(units)
+            new = all_units
         plain = [u for u in new if self._mark not in u and not u.isspace()]
         for u in new.difference(plain):
             known[u] = self.encode(u).tobytes()
@@ -70,15 +72,7 @@ class UnitTokens:
             for u, end in zip(group, np.flatnonzero(ids == self._separator_id).tolist(), strict=True):
                 known[u] = ids[at:end].tobytes()
                 at = end + 1
-
-    def of(self, units: list[str]) -> list[bytes]:
-        """The ids of each unit, two little-endian bytes an id."""
-        known = self._known
-        try:
-            return [known[u] for u in units]
-        except KeyError:
-            self._learn(units)
-            return [known[u] for u in units]
+        return known
 
 
 def cutter(pattern: str) -> re.Pattern[str]:
