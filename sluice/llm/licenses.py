@@ -37,8 +37,8 @@ NAMES = [
     ("bsd", "bsd", r"bsd(?: style)?(?: license)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public license(?: v(?:ersion)?)?(?: 3(?: 0)?)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public license(?: v(?:ersion)?)?(?: [23](?: [01])?)?"),
-    ("gpl-2", "public", r"(?:gnu )?general public license v(?:ersion)? 2(?: 0)?"),
-    ("gpl-3", "public", r"(?:gnu )?general public license v(?:ersion)? 3(?: 0)?"),
+    ("gpl-2", "public", r"(?:gnu )?general public license v(?:ersion)? ?2(?: 0)?"),
+    ("gpl-3", "public", r"(?:gnu )?general public license v(?:ersion)? ?3(?: 0)?"),
     ("gpl", "public", r"gnu (?:general )?public license"),
     ("gpl", "gpl", r"(?:gnu )?gpl(?:v?[23])?(?: [23](?: 0)?)?(?: only| or later)?"),
     ("agpl", "agpl", r"(?:gnu )?agpl(?:v?3)?(?: 3(?: 0)?)?(?: only| or later)?"),
