@@ -70,7 +70,7 @@ def expr_math(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = to_double(F.col("amount"))
     t = t.withColumn("amount_d", a).withColumn("abs_amount", F.abs("amount_d"))
     q = F.col("abs_amount") / F.lit(50.0)
-    bucket = F.when(F.isnan("abs_amount") | (q >= F.lit(9.2e18)), F.lit(None)).otherwise(F.floor(q)).cast("bigint")
+    bucket = F.when(F.isnan("abs_amount") | (q >= F.lit(2.0**63)), F.lit(None)).otherwise(F.floor(q)).cast("bigint")
     n_items = parsed_props(F.col("props")).getField("n_items")
     return t.select(
         *ID_COLS,

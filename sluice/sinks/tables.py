@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sluice.errors import TableExistsError
+from sluice.errors import SchemaCheckError, TableExistsError
 from sluice.operators.merge import align_to, check_merge_cardinality, merge_rows, non_null_keys
 from sluice.workspace import fresh_dir, path_exists, remove_own_dir
 
@@ -108,7 +108,14 @@ def replace_partitions(df: DataFrame, target: str, partition_by: list[str]) -> N
         if not spark.catalog.tableExists(target):
             _save(df, target, "overwrite", partition_by)
         else:
-            df.write.option("partitionOverwriteMode", "dynamic").insertInto(target, overwrite=True)
+            # insertInto takes columns by position, and the mode from the session alone
+            mode = "spark.sql.sources.partitionOverwriteMode"
+            before = spark.conf.get(mode)
+            spark.conf.set(mode, "dynamic")
+            try:
+                df.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
+            finally:
+                spark.conf.set(mode, before)
 
 
 def _partition_folder(target: str, partition_by: list[str], values) -> str:
@@ -155,9 +162,13 @@ def merge_into(
     if not table_exists(spark, target):
         _save(df, target, "errorifexists", partition_by)
         return {"created": True, "inserted": None, "partitions": None}
+    columns = (spark.read.parquet(target) if is_path(target) else spark.table(target)).columns
+    if lost := {c.lower() for c in columns} - {c.lower() for c in df.columns}:
+        raise SchemaCheckError(f"the batch lacks columns of {target}: {', '.join(sorted(lost))}")
     schema = table_schema(df, partition_by)
     stored = read_stored(spark, target, schema)
     staging = fresh_dir(spark, "merge-stage")
+    replacing = False  # from then on, only the staged copy is sure to be whole
     try:
         # Materialize the batch once: every later step reads it, not its lineage.
         align_to(df, stored).write.mode("overwrite").parquet(staging + "/batch")
@@ -177,17 +188,22 @@ def merge_into(
             _writer(merged, "overwrite", partition_by).parquet(staging + "/merged")
             staged = spark.read.schema(schema).parquet(staging + "/merged")
             present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+            replacing = True
             replace_partitions(staged, target, partition_by)
             emptied = [tv for tv in touched if tv not in present]
             if emptied and is_path(target):
                 empty_partitions(spark, target, partition_by, emptied, schema)
+            replacing = False
             return {"created": False, "partitions": len(touched)}
         merged = merge_rows(stored, source, keys, check=False)
         merged.write.mode("overwrite").parquet(staging + "/merged")
+        replacing = True
         write_overwrite(spark.read.schema(schema).parquet(staging + "/merged"), target)
+        replacing = False
         return {"created": False, "partitions": None}
     finally:
-        remove_own_dir(spark, staging)
+        if not replacing:
+            remove_own_dir(spark, staging)
 
 
 def _in_partitions(partition_by: list[str], values: list[tuple]):
