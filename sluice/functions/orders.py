@@ -9,8 +9,8 @@ from sluice.functions.casting import to_double
 
 # Declared shape of the ``props`` JSON object.
 PROPS_SCHEMA = (
-    "promo string, n_items bigint, gift boolean, tags array<string>, "
-    "ship struct<method: string, days: bigint>"
+    "promo: string, n_items: bigint, gift: boolean, tags: array<string>, "
+    "ship: struct<method: string, days: bigint>"
 )
 # Declared shape of the ``order_lines`` JSON array.
 ORDER_LINES_SCHEMA = "array<struct<sku: string, qty: int, unit_price: string>>"
@@ -33,9 +33,14 @@ def order_key(c: Column) -> Column:
     return F.when(k != F.lit(""), k)
 
 
+def whole_json(c: Column, schema: str) -> Column:
+    """A JSON value of exactly the declared kind; NULL also where other text follows it."""
+    return F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), f"v {schema}").getField("v")
+
+
 def parsed_props(c: Column) -> Column:
     """``props`` parsed with its declared shape; NULL unless it is a JSON object."""
-    return F.when(F.json_object_keys(c).isNotNull(), F.from_json(c, PROPS_SCHEMA))
+    return F.when(F.json_object_keys(c).isNotNull(), whole_json(c, f"struct<{PROPS_SCHEMA}>"))
 
 
 def amount_value(c: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from sluice.errors import SpecError
 from sluice.functions.casting import to_double
-from sluice.functions.orders import ORDER_LINES_SCHEMA, norm_text, parsed_props
+from sluice.functions.orders import ORDER_LINES_SCHEMA, norm_text, parsed_props, whole_json
 from sluice.functions.timeparse import parse_order_time, parse_time_basic, utc_date, utc_month_start
 from sluice.operators import quality as Q
 from sluice.operators.transforms import check_steps, cast_column, derive_column, rename_column, steps_from_rows, transform_chain
@@ -112,7 +112,7 @@ def expr_conditional(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expr_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per element of each row's JSON array of order lines."""
     t = _landing(spark, tables_dir)
-    lines = F.from_json(F.col("order_lines"), ORDER_LINES_SCHEMA)
+    lines = whole_json(F.col("order_lines"), ORDER_LINES_SCHEMA)
     exploded = t.select(*ID_COLS, F.posexplode(lines).alias("pos", "line"))
     price = F.col("line.unit_price").try_cast("decimal(12,2)")
     return exploded.select(
@@ -177,7 +177,7 @@ def cast_amount_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_customer_and_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """customer_id trimmed and upper-cased; order_time parsed from ISO or slash text."""
-    t = derive_column(_landing(spark, tables_dir), "customer_id", "upper(trim(customer_id))")
+    t = derive_column(_landing(spark, tables_dir), "customer_id", "upper(btrim(customer_id, ' \\t\\n\\u000B\\u000C\\r'))")
     return t.withColumn("order_time", parse_time_basic(F.col("order_ts")))
 
 

@@ -1,9 +1,8 @@
 """Exact order statistics without sorting everything into one task.
 
-``kth_distinct`` finds the k-th smallest distinct value of a column: an
-approximate percentile brackets the rank, the values below the bracket are
-counted, and only the values inside the bracket (a small slice) reach the
-driver.  If the bracket misses, it widens and tries again.
+``kth_distinct`` finds the k-th smallest distinct value of a column.  Approximate
+percentiles bracket the rank and exact counts tell on which side of the bracket it
+lies, again and again, until few enough values are left to send to the driver.
 """
 
 from __future__ import annotations
@@ -11,35 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Half the width of a bracket, far above the error of the percentiles that set it.
+_MARGIN = 0.01
 
-def kth_distinct(df: DataFrame, col: str, k: int, slice_size: int = 20000, cap: int = 2_000_000):
-    """The k-th smallest (0-based) distinct non-NULL value of ``col``."""
-    d = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct().persist()
+
+def kth_distinct(df: DataFrame, col: str, k: int, slice_size: int = 20000):
+    """The k-th smallest (0-based) distinct non-NULL value of ``col``; at most ``slice_size`` values are collected."""
+    v = F.col("v")
+    values = df.select(F.col(col).alias("v")).filter(v.isNotNull()).distinct().persist()
     try:
-        n = d.count()
-        if not 0 <= k < n:
-            raise ValueError(f"rank {k} outside 0..{n - 1}")
-        q = k / max(n - 1, 1)
-        margin = max(slice_size / (2.0 * n), 0.0005)
-        while True:
-            lo_q, hi_q = max(q - margin, 0.0), min(q + margin, 1.0)
-            lo, hi = d.agg(F.percentile_approx("v", [lo_q, hi_q], 10000)).collect()[0][0]
-            lo = None if lo_q == 0.0 else lo
-            hi = None if hi_q == 1.0 else hi
-            cond = F.lit(True)
-            if lo is not None:
-                cond = cond & (F.col("v") >= F.lit(lo))
-            if hi is not None:
-                cond = cond & (F.col("v") <= F.lit(hi))
-            below = d.filter(F.col("v") < F.lit(lo)).count() if lo is not None else 0
-            inside = d.filter(cond)
-            size = inside.count()
-            if below <= k < below + size and (size <= cap or margin >= 1.0):
-                values = sorted(r[0] for r in inside.collect())
-                return values[k - below]
-            margin = min(margin * 4, 1.0)
+        size, left = values.count(), values
+        if not 0 <= k < size:
+            raise ValueError(f"rank {k} outside 0..{size - 1}")
+        while size > slice_size:
+            q = k / size
+            lo, hi = left.agg(F.percentile_approx("v", [max(q - _MARGIN, 0.0), min(q + _MARGIN, 1.0)], 10000)).first()[0]
+            below, upto = left.agg(F.count_if(v < F.lit(lo)), F.count_if(v <= F.lit(hi))).first()
+            if k < below:
+                left, size = left.filter(v < F.lit(lo)), below
+            elif k < upto:
+                left, size, k = left.filter(v.between(F.lit(lo), F.lit(hi))), upto - below, k - below
+            else:
+                left, size, k = left.filter(v > F.lit(hi)), size - upto, k - upto
+        return sorted(r[0] for r in left.collect())[k]
     finally:
-        d.unpersist()
+        values.unpersist()
 
 
 def lower_median_distinct(df: DataFrame, col: str):

@@ -15,8 +15,11 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType, StructType,
+)
 
+from sluice.errors import SchemaCheckError
 from sluice.operators.evolve import conform, evolved_schema
 from sluice.operators.layout import TARGET_FILE_BYTES
 from sluice.sinks.tables import _in_partitions, replace_partitions, table_exists, write_append
@@ -90,17 +93,30 @@ def compact_table(
     return {"plan": plan, "rewritten": sorted(todo, key=repr)}
 
 
+def _reads_as(stored: DataType, wider: DataType) -> bool:
+    """Whether Parquet files that hold the first type can be read as the second."""
+    if isinstance(stored, DecimalType) and isinstance(wider, DecimalType):
+        return wider.precision - stored.precision >= wider.scale - stored.scale >= 0
+    if isinstance(stored, (ByteType, ShortType, IntegerType)):
+        return isinstance(wider, (ByteType, ShortType, IntegerType, LongType, DoubleType))
+    return stored == wider or isinstance(stored, FloatType) and isinstance(wider, DoubleType)
+
+
 def append_evolved(df: DataFrame, path: str, partition_by: list[str] | None = None, stored_schema: StructType | None = None) -> StructType:
     """Append a batch that may add or lack columns; returns the table's evolved schema.
 
     The stored schema comes from ``stored_schema`` or the files' merged
     footers.  Old rows read new columns as NULL; a batch lacking a stored
-    column stores NULL there.
+    column stores NULL there.  A batch that would widen a stored column to a
+    type its files cannot be read as is rejected.
     """
     spark = df.sparkSession
     if table_exists(spark, path):
         stored = stored_schema or spark.read.option("mergeSchema", "true").parquet(path).schema
         schema = evolved_schema(stored, df.schema)
+        for f in stored.fields:
+            if not _reads_as(f.dataType, wider := schema[f.name].dataType):
+                raise SchemaCheckError(f"{path} stores {f.name} as {f.dataType.simpleString()}, unreadable as {wider.simpleString()}")
     else:
         schema = df.schema
     write_append(conform(df, schema), path, partition_by)
