@@ -1,4 +1,4 @@
-"""Token ids of white-space-delimited units, each distinct unit encoded once per worker.
+"""Token ids of white-space-delimited units, each distinct word encoded once per worker.
 
 Byte-pair tokenizers never merge across the pieces that they first cut a text into, and
 white space always ends a piece.  So the ids of a text are the ids of its units in a row.
@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterable
+from operator import add
 
 import numpy as np
 from pyspark import SparkFiles
@@ -17,8 +19,13 @@ from tokenizers import Tokenizer
 
 #: Unicode's White_Space characters; Python's \s also holds four control characters.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-#: Distinct units that a worker remembers before it starts afresh.
-REMEMBERED = 200_000
+#: A word of Latin letters and the punctuation after it, which tokenizers that cut there encode apart.
+#: Apostrophes stay out, as the letters after them can belong to them.
+_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = string.punctuation.replace("'", "")
+_NOTHING = re.compile(r"(?!)")
+#: Distinct words that a worker remembers before it starts afresh.
+REMEMBERED = 300_000
 #: Units in one text given to the tokenizer; longer texts take more time a unit.
 ENCODED_AT_ONCE = 100
 
@@ -50,29 +57,64 @@ class UnitTokens:
         (self._separator_id,) = self.encode(separator)
         self._mark = separator.strip(" ")
         self._known: dict[str, bytes] = {}
+        apart = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("ab,")] == ["ab", ","]
+        self._word = _WORD if apart else _NOTHING
+        suffix, normalizer = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.normalizer
+        self._words: Tokenizer | None = None  # encodes words that are in lower case already
+        if apart and suffix and normalizer is not None and normalizer.normalize_str("A") == "a":
+            self._words = Tokenizer.from_file(path)
+            self._words.normalizer = None
+            vocabulary = self._words.get_vocab(with_added_tokens=False)
+            self._word_ends = _marked(i for token, i in vocabulary.items() if token.endswith(suffix))
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2")
 
     def learn(self, texts: Iterable[list[str]]) -> dict[str, bytes]:
         """Ids of all units of some texts, two little-endian bytes an id."""
-        known, all_units = self._known, set().union(*texts)
-        new = all_units.difference(known)
+        units = set().union(*texts)
+        found = [w if self._word.fullmatch(w := u.rstrip(_MARKS)) else u for u in units]
+        marks = [u[len(w) :] for u, w in zip(units, found)]
+        if self._words is not None:
+            found = [w.lower() if self._word.fullmatch(w) else w for w in found]
+        self._remember({*found, *marks})
+        return dict(zip(units, map(add, map(self._known.__getitem__, found), map(self._known.__getitem__, marks))))
+
+    def _remember(self, parts: set[str]) -> None:
+        """Encode the parts that this worker does not know yet."""
+        known = self._known
+        new = parts.difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = all_units
+            new = parts
+        known[""] = b""
+        new.discard("")
+        if self._words is not None:
+            words = [u for u in new if self._word.fullmatch(u)]
+            self._encode_apart(self._words, words, " ", self._word_ends, 2)
+            new = new.difference(words)
         plain = [u for u in new if self._mark not in u and not u.isspace()]
         for u in new.difference(plain):
             known[u] = self.encode(u).tobytes()
-        groups = [plain[i : i + ENCODED_AT_ONCE] for i in range(0, len(plain), ENCODED_AT_ONCE)]
-        texts = [self._separator.join(g) + self._separator for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        self._encode_apart(self.tokenizer, plain, self._separator, _marked([self._separator_id]), 0)
+
+    def _encode_apart(self, tokenizer: Tokenizer, units: list[str], between: str, last: np.ndarray, kept: int) -> None:
+        """Encode units many at a time; an id marked in ``last`` ends each, and ``kept`` of its two bytes belong to it."""
+        groups = [units[i : i + ENCODED_AT_ONCE] for i in range(0, len(units), ENCODED_AT_ONCE)]
+        texts = [between.join(g) + between for g in groups]
+        for group, found in zip(groups, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, "<u2")
-            at = 0
-            for u, end in zip(group, np.flatnonzero(ids == self._separator_id).tolist(), strict=True):
-                known[u] = ids[at:end].tobytes()
-                at = end + 1
-        return known
+            data, at = ids.tobytes(), 0
+            for u, end in zip(group, (2 * np.flatnonzero(last[ids])).tolist(), strict=True):
+                self._known[u] = data[at : end + kept]
+                at = end + 2
+
+
+def _marked(ids: Iterable[int]) -> np.ndarray:
+    """For each two-byte id, whether it is among ``ids``."""
+    marked = np.zeros(1 << 16, bool)
+    marked[list(ids)] = True
+    return marked
 
 
 def cutter(pattern: str) -> re.Pattern[str]:
