@@ -19,10 +19,14 @@ from tokenizers import Tokenizer
 
 #: Unicode's White_Space characters; Python's \s also holds four control characters.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-#: A word of Latin letters and the punctuation after it, which tokenizers that cut there encode apart.
+#: Words of Latin letters and the punctuation after them, which tokenizers that cut there encode apart.
 #: Apostrophes stay out, as the letters after them can belong to them.
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_MARKS = string.punctuation.replace("'", "")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = f"[{re.escape(string.punctuation.replace("'", ''))}]"
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+_WORD_AND_MARKS = re.compile(f"({_WORD.pattern})({_MARKS}*)")
+#: A letter or digit, the punctuation after it, and a character that does not join that punctuation, in Arrow's syntax.
+MARKS_AFTER_WORD = rf"([{_LETTERS}0-9])({_MARKS}+)([{_LETTERS}0-9\s]|$)"
 _NOTHING = re.compile(r"(?!)")
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED = 300_000
@@ -57,11 +61,13 @@ class UnitTokens:
         (self._separator_id,) = self.encode(separator)
         self._mark = separator.strip(" ")
         self._known: dict[str, bytes] = {}
-        apart = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("ab,")] == ["ab", ","]
-        self._word = _WORD if apart else _NOTHING
+        self._units: dict[str, bytes] = {}
+        self.cuts_marks = apart = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("ab,1")] == ["ab", ",", "1"]
+        self._word, self._word_and_marks = (_WORD, _WORD_AND_MARKS) if apart else (_NOTHING, _NOTHING)
         suffix, normalizer = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.normalizer
         self._words: Tokenizer | None = None  # encodes words that are in lower case already
-        if apart and suffix and normalizer is not None and normalizer.normalize_str("A") == "a":
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        if apart and suffix and self.lowers:
             self._words = Tokenizer.from_file(path)
             self._words.normalizer = None
             vocabulary = self._words.get_vocab(with_added_tokens=False)
@@ -71,17 +77,19 @@ class UnitTokens:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2")
 
     def learn(self, texts: Iterable[list[str]]) -> dict[str, bytes]:
-        """Ids of all units of some texts, two little-endian bytes an id."""
+        """Ids of at least all units of some texts, two little-endian bytes an id."""
         units = set().union(*texts)
-        found = [w if self._word.fullmatch(w := u.rstrip(_MARKS)) else u for u in units]
-        marks = [u[len(w) :] for u, w in zip(units, found)]
-        if self._words is not None:
-            found = [w.lower() if self._word.fullmatch(w) else w for w in found]
-        self._remember({*found, *marks})
-        return dict(zip(units, map(add, map(self._known.__getitem__, found), map(self._known.__getitem__, marks))))
-
-    def _remember(self, parts: set[str]) -> None:
-        """Encode the parts that this worker does not know yet."""
+        new = list(units.difference(self._units))
+        if len(self._units) + len(new) > REMEMBERED:
+            self._units = {u: self._units[u] for u in units.intersection(self._units)}
+        case = str.lower if self._words is not None else str
+        cut = [(case(m[1]), m[2]) if m else (u, "") for u, m in zip(new, map(self._word_and_marks.fullmatch, new))]
+        parts = self._remember(set().union(*cut))
+        self._units.update((u, parts[w] + parts[m]) for u, (w, m) in zip(new, cut))
+        return self._units
+
+    def _remember(self, parts: set[str]) -> dict[str, bytes]:
+        """Ids of at least these parts, of which those that this worker does not know yet are encoded."""
         known = self._known
         new = parts.difference(known)
         if len(known) + len(new) > REMEMBERED:
@@ -97,6 +105,7 @@ class UnitTokens:
         for u in new.difference(plain):
             known[u] = self.encode(u).tobytes()
         self._encode_apart(self.tokenizer, plain, self._separator, _marked([self._separator_id]), 0)
+        return known
 
     def _encode_apart(self, tokenizer: Tokenizer, units: list[str], between: str, last: np.ndarray, kept: int) -> None:
         """Encode units many at a time; an id marked in ``last`` ends each, and ``kept`` of its two bytes belong to it."""
