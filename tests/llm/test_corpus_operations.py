@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -152,6 +153,16 @@ def test_packing_is_an_exact_round_trip(docs, rows, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, rng = Tokenizer.from_file(path), random.Random(3)
+    odd = ["é", "É", "\u0301", "\u0338", "İ", "Σ", "ß", "\x85", "\xa0", "\x1c", "\u200b", "字", "½", "\x00", "'s", "'ll", "<|endoftext|>"]
+    parts = [*"aBcE  ,.'\"-()!<=>/^`1 2\n\t", *odd]
+    texts = ["", *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(5000))]
+    found = packing.WordIds(path).of(pa.array(texts))
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_license_scan_counts_phrases_and_suppresses_contained_rules():
     text = b"Licensed under the Apache License, Version 2.0. CC-BY cc by; GNU General Public License v3. All rights reserved"
     n, places, first, last, base, labels, score = licenses.scan(text)
