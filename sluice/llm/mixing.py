@@ -1,62 +1,98 @@
-"""Interleaving sources to target weights with proportionate-fair scheduling.
+"""Interleaving sources to target weights, each document's slot worked out on its own.
 
-Every source's documents form a queue of blocks with equally many documents.  With weight w, the
-source's i-th block (from 0) may be placed from slot ``floor(i / w)`` on and has to be placed
-before slot ``ceil((i + 1) / w)``.  In each slot, of the blocks that may be placed the one with
-the earliest deadline is taken.  After any number of slots, every source is then within one
-block of its weight times that number.
+Every source's documents form a queue of blocks with equally many documents.  Two queues with the
+weights a and b merge evenly: of the first n slots, the one gets n * a / (a + b), rounded to the nearest
+whole number, and the other gets the rest.  Merged queues merge again, up a tree, until one stream
+is left.  A block's slot follows from its number and the weights on its way up by whole-number arithmetic, so
+no schedule is stored or repeated, and the weights are exact for streams of any length.
 
-Weights are whole shares of ``PERIOD`` slots, so the schedule repeats: it is worked out once for
-one period, a table of fixed size, and every block looks up its slot there.  Documents are
-numbered within their source by counting in ``groups`` of their own first, so a source that holds
+Each merge adds at most half a block to what a source is off its target, and passes on that part of the
+merged queue's own error that the source has a share in.  So no source is ever more than two blocks
+off its weight times the slots so far, however long the stream; of two trees the one with the lower bound is
+taken, which mostly keeps every source within one block.  ``release`` and ``deadline`` are the slots
+from and before which a block would be placed if its source were never a block off.
+
+Documents are numbered within their source by counting in ``groups`` of their own first, so a source that holds
 most rows is numbered in parallel.
 
 When sources run out at different times, the rest go on in the same order and no document is lost
 or repeated; without given weights, each source aims at its own share of the documents and all
 last to the end.
 
-Defined cases: a NULL source is a source like any other.  The texts are not read.  Repeated rows
-are placed as often as they occur.  An empty table gives an empty table.
+Defined cases: a NULL source is a source like any other; its weight is that of ``None``.  The texts are not read.
+Repeated rows are placed as often as they occur.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots after which the schedule repeats; weights are rounded to whole shares of it.
-PERIOD = 1000
 BLOCK_DOCS = 8
-
-
-def whole_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole numbers of slots, at least one each, that add up to a period."""
-    period = max(period, 2 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (shares[s] - exact[s], s)):  # the largest remainders first
-        if sum(shares.values()) < period:
-            shares[s] += 1
-    while sum(shares.values()) > period:
-        shares[max(shares, key=lambda s: (shares[s] - exact[s] if shares[s] > 1 else -1.0, s))] -= 1
-    return shares
-
-
-def one_period(shares: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """(source, block, release, deadline, slot) for one period, by earliest deadline."""
-    period = sum(shares.values())
-    placed = dict.fromkeys(shares, 0)
-    out = []
-    for slot in range(period):
-        ready = [
-            (-(-(i + 1) * period // shares[s]), s, i, i * period // shares[s])
-            for s, i in placed.items() if i < shares[s] and i * period // shares[s] <= slot
-        ]
-        deadline, source, block, release = min(ready)
-        placed[source] += 1
-        out.append((source, block, release, deadline, slot))
-    return out
+#: What given weights add up to once they are whole numbers.
+WEIGHT_UNITS = 1 << 40
+#: Sources up to which the slower search for a better tree is made.
+SEARCHED_SOURCES = 500
+
+#: The merges that a source's blocks go through: weight of the merged queue, own weight, and 1 for the side that is rounded.
+Path = list[tuple[int, int, int]]
+
+
+def _joined(paths: dict[str, Path], a: tuple, b: tuple) -> int:
+    """Note the merge of two queues, each a weight and its sources at either end; returns the weight of both."""
+    for (own, *_, sources), rounded in ((a, 1), (b, 0)):
+        for s in sources:
+            paths[s].append((a[0] + b[0], own, rounded))
+    return a[0] + b[0]
+
+
+def lightest_first(weights: dict[str, int]) -> dict[str, Path]:
+    """Merges of the two lightest queues each time."""
+    paths: dict[str, Path] = {s: [] for s in weights}
+    queues = [(w, i, [s]) for i, (s, w) in enumerate(sorted(weights.items()))]
+    heapq.heapify(queues)
+    for i in range(len(queues), 2 * len(queues) - 1):
+        b, a = heapq.heappop(queues), heapq.heappop(queues)
+        heapq.heappush(queues, (_joined(paths, a, b), i, a[2] + b[2]))
+    return paths
+
+
+def most_room_first(weights: dict[str, int]) -> dict[str, Path]:
+    """Merges of the lightest queue with the one that leaves most room for errors further up."""
+    paths: dict[str, Path] = {s: [] for s in weights}
+    queues = [(w, 1.0, [s]) for s, w in sorted(weights.items())]
+
+    def room(a: tuple, b: tuple) -> float:
+        return min((q[1] - 0.5) * (a[0] + b[0]) / q[0] for q in (a, b))
+
+    while len(queues) > 1:
+        a = min(queues, key=lambda q: (q[0], q[2][0]))
+        queues.remove(a)
+        b = max(queues, key=lambda q: (round(room(a, q), 9), -q[0], q[2][0]))
+        queues.remove(b)
+        queues.append((_joined(paths, a, b), room(a, b), a[2] + b[2]))
+    return paths
+
+
+def most_off(paths: dict[str, Path]) -> float:
+    """Blocks that a source can be off its target at most."""
+    worst = 0.0
+    for path in paths.values():
+        off = 0.0
+        for whole, own, _ in reversed(path):
+            off = 0.5 + own / whole * off
+        worst = max(worst, off)
+    return worst
+
+
+def merge_paths(weights: dict[str, int]) -> dict[str, Path]:
+    """Each source's merges, from its own queue up to the whole stream."""
+    trees = [lightest_first(weights)]
+    if len(weights) <= SEARCHED_SOURCES:
+        trees.append(most_room_first(weights))
+    return min(trees, key=most_off)
 
 
 def source_key(source_col: str) -> Column:
@@ -78,35 +114,42 @@ def numbered(rows: DataFrame, groups: int) -> DataFrame:
 
 
 def mix_schedule(
-    docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK_DOCS,
+    docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = BLOCK_DOCS,
     id_col: str = "doc_id", source_col: str = "source",
 ) -> DataFrame:
     """Per row of ``docs``: its id and source, its ``block``, the block's ``release``, ``deadline`` and ``slot``, and ``place`` in the block."""
     rows = docs.select(source_key(source_col).alias("source"), F.col(source_col).alias("name"), F.col(id_col).alias("id"))
     counts = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted = counts if weights is None else {s: weights.get(s[1:], 0.0) for s in counts}
-    floor = 1e-9 * (sum(wanted.values()) or 1.0)  # a source without a weight still comes, as rarely as possible
-    shares = whole_shares({s: max(w, floor) for s, w in wanted.items()}) if counts else {}
-    plan = one_period(shares)
-    period = F.lit(len(plan)).cast("long")
-    shape = "array<struct<slot_source:string,at:bigint,release:bigint,deadline:bigint,slot:bigint>>"
-    table = F.array(*[F.struct(*map(F.lit, p)) for p in plan]).cast(shape) if plan else F.lit(None).cast(shape)
-    slots = docs.sparkSession.range(1).select(F.inline(table))
+    whole = counts
+    if weights is not None:
+        wanted = {s: weights.get(s[1:] if s else None, 0.0) for s in counts}
+        total = sum(wanted.values())
+        if total <= 0:
+            wanted, total = dict.fromkeys(counts, 1.0), float(len(counts))
+        # a source without a weight still comes, as rarely as possible
+        whole = {s: round(max(w / total, 1e-9) * WEIGHT_UNITS) for s, w in wanted.items()}
+    units = sum(whole.values())
+    shape = "array<struct<path_source:string,own:decimal(19,0),path:array<struct<whole:decimal(19,0),twice:decimal(19,0),rounded:int>>>>"
+    plan = [
+        F.struct(F.lit(s), F.lit(whole[s]), F.array(*[F.struct(F.lit(w), F.lit(2 * own), F.lit(r)) for w, own, r in path]))
+        for s, path in merge_paths(whole).items()
+    ] if counts else []
+    paths = docs.sparkSession.range(1).select(F.inline(F.array(*plan).cast(shape) if plan else F.lit(None).cast(shape)))
     groups = max(64, sum(counts.values()) // 50_000)
     blocks = numbered(rows, groups).withColumn("block", F.floor(F.col("number") / block))
-    shares_map = F.create_map(*[F.lit(x) for pair in (shares or {"": 1}).items() for x in pair])
-    blocks = blocks.withColumn("share_", shares_map[F.col("source")]).withColumn("at_", F.pmod("block", "share_"))
-    turn = F.floor(F.col("block") / F.col("share_")) * period
-    # the broadcast table has one row for each slot of a period
-    return blocks.join(
-        F.broadcast(slots), (F.col("source") == F.col("slot_source")) & (F.col("at_") == F.col("at"))
-    ).select(
+    times = {
+        "release": f"(cast(block as decimal(19,0)) * {units}BD) div own",
+        "deadline": f"(cast(block + 1 as decimal(19,0)) * {units}BD + own - 1) div own",
+        "slot": "aggregate(path, block, (i, m) -> (cast(2 * i + 1 as decimal(19,0)) * m.whole - m.rounded) div m.twice)",
+    }
+    # the broadcast table has one row for each source
+    return blocks.join(F.broadcast(paths), F.col("source") == F.col("path_source")).select(
         F.col("id").alias(id_col), F.col("name").alias(source_col), "block",
-        *[(turn + F.col(c)).alias(c) for c in ("release", "deadline", "slot")], F.pmod("number", F.lit(block)).alias("place"),
+        *[F.expr(e).alias(c) for c, e in times.items()], F.pmod("number", F.lit(block)).alias("place"),
     )
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
     """``docs`` sorted by their slots, over partitions that each hold a stretch of the stream.
 
     Rows that repeat an id stand side by side.

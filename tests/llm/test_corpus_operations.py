@@ -210,15 +210,28 @@ def test_swapping_groups_does_not_move_toxicity():
     assert toxicity.fit([], []).score(b"") < 0.01
 
 
-def test_mixing_stays_within_a_block_of_the_target():
-    shares = mixing.whole_shares({"a": 50.0, "b": 30.0, "c": 19.5, "d": 0.5}, 200)
-    sent = Counter()
-    for source, block, release, deadline, slot in mixing.one_period(shares):
-        assert release <= slot < deadline and block == sent[source]
-        sent[source] += 1
+def by_slot(spark, counts, weights=None):
+    """Blocks of one document each, in the order of their slots."""
+    names = [s for s, n in counts.items() for _ in range(n)]
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, source string")
+    return sorted(mixing.mix_schedule(docs, weights, block=1).collect(), key=lambda r: r.slot)
+
+
+def test_mixing_stays_within_a_block_of_the_target(spark):
+    shares, sent = {"a": 100, "b": 60, "c": 39, "d": 1}, Counter()
+    for slot, r in enumerate(by_slot(spark, shares)):
+        assert r.release <= r.slot == slot < r.deadline and r.block == sent[r.source]
+        sent[r.source] += 1
         assert all(abs(sent[s] - n * (slot + 1) / 200) < 1 for s, n in shares.items())
 
 
+def test_small_sources_last_to_the_end_of_a_long_stream(spark):
+    counts, sent = {"hot": 20_000, "odd": 4_995, "rare": 5}, Counter()
+    for slot, r in enumerate(by_slot(spark, counts)):
+        sent[r.source] += 1
+        assert r.slot == slot and all(abs(sent[s] - n * (slot + 1) / 25_000) < 1.5 for s, n in counts.items())
+
+
 def test_mixing_places_every_document_once(docs, rows, empty):
     got = mixing.mix_schedule(docs, block=1).collect()
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
