@@ -95,6 +95,12 @@ def merge_paths(weights: dict[str, int]) -> dict[str, Path]:
     return min(trees, key=most_off)
 
 
+def even_weights(docs: DataFrame, power: float, source_col: str = "source") -> dict[str | None, float]:
+    """Weights that grow with each source's documents to a ``power``: 1 keeps their shares, 0 makes all sources equal."""
+    counts = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("n"))
+    return {r["source"]: float(r["n"]) ** power for r in counts.collect()}
+
+
 def source_key(source_col: str) -> Column:
     """The name of a row's source: after an equals sign, and empty for NULL."""
     return F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
@@ -149,14 +155,19 @@ def mix_schedule(
     )
 
 
-def mixed(docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+def mixed(
+    docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", source_col: str = "source",
+    position_col: str = "position",
+) -> DataFrame:
     """``docs`` sorted by their slots, over partitions that each hold a stretch of the stream.
 
-    Rows that repeat an id stand side by side.
+    ``position_col`` is added; sorting by it gives the order again after the rows were stored or shuffled.  Rows
+    that repeat an id share a position.
     """
     plan = mix_schedule(docs, weights, id_col=id_col, source_col=source_col)
-    places = plan.groupBy(F.col(id_col).alias("place_id")).agg(F.min(F.struct("slot", "place")).alias("at"))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    position = F.col("slot") * BLOCK_DOCS + F.col("place")
+    places = plan.groupBy(F.col(id_col).alias("place_id")).agg(F.min(position).alias("at"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != position_col]).alias("row")
     rows = docs.select(row, F.col(id_col).alias("id")).join(places, F.col("id").eqNullSafe(F.col("place_id")))
     ordered = rows.repartitionByRange("at").sortWithinPartitions("at")
-    return ordered.select("row.*")
+    return ordered.select("row.*", F.col("at").alias(position_col))

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sluice.llm import (
     exact_dedup, fingerprints, language_model, licenses, mixing, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
 )
@@ -232,6 +233,19 @@ def test_small_sources_last_to_the_end_of_a_long_stream(spark):
         assert r.slot == slot and all(abs(sent[s] - n * (slot + 1) / 25_000) < 1.5 for s, n in counts.items())
 
 
+def test_packed_sequences_follow_the_mixed_order(spark):
+    """Made-up documents, nine tenths of them from one source."""
+    rows = [(i, f"stone bridge {i}", "small" if i % 10 == 0 else "large") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    ordered = corpus_pipeline.mix_sources(spark, docs, "")
+    position = {r.doc_id: r.position for r in ordered.collect()}
+    pieces = corpus_pipeline.pack_sequences(spark, ordered.repartition(5, "text"), "").collect()
+    packed = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)) if p.start == 0]
+    assert packed == sorted(position, key=position.get) and len(packed) == 2000
+    for n in range(100, 801, 100):  # the roots of the counts are as 1 to 3
+        assert abs(sum(i % 10 == 0 for i in packed[:n]) - n / 4) <= 12
+
+
 def test_mixing_places_every_document_once(docs, rows, empty):
     got = mixing.mix_schedule(docs, block=1).collect()
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
