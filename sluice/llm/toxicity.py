@@ -4,7 +4,7 @@ A logistic model over the words of a text, and over how they begin so that infle
 together, is fitted to labelled rows.  For every sentence that
 names a group, the same sentence with another group in its place should score alike, so the fit
 adds a penalty on the squared change of score between each labelled text and its swapped
-versions.  A group that happens to be named in toxic texts then earns no weight of its own, and
+versions, with everything that counts for the score: the words and how they begin.  A group that happens to be named in toxic texts then earns no weight of its own, and
 neutral mentions of it are not flagged.  An L1 penalty leaves weights on few words, so the model
 is a small table.
 
@@ -51,7 +51,10 @@ IDENTITY = frozenset(t.encode() for family in IDENTITY_TERMS for t in family)
 
 def features(text: bytes) -> set[bytes]:
     """The distinct lower-case words of a text, and their first four and five bytes with a star."""
-    words = set(words_of(text))
+    return word_features(set(words_of(text)))
+
+
+def word_features(words: set[bytes]) -> set[bytes]:
     return words.union({w[:4] + b"*" for w in words}, {w[:5] + b"*" for w in words})
 
 
@@ -67,12 +70,23 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, logit))))
 
 
-def swaps(words: set[bytes]) -> Counter[tuple[bytes, bytes]]:
-    """Each identity term among ``words`` with each term that can replace it."""
-    out: Counter[tuple[bytes, bytes]] = Counter()
+#: The features that a text loses and those that it gains when one term replaces another.
+Swap = tuple[frozenset[bytes], frozenset[bytes]]
+
+
+def swaps(words: set[bytes]) -> Counter[Swap]:
+    """What changes for each identity term among ``words`` and each term that can replace it."""
+    out: Counter[Swap] = Counter()
+    own = word_features(words) if words & IDENTITY else set()
+    rest = {t: word_features(words - {t}) for t in words & IDENTITY}
     for family in IDENTITY_TERMS:
         terms = [t.encode() for t in family]
-        out.update((t, other) for t in terms if t in words for other in terms if other != t)
+        for term in rest.keys() & set(terms):
+            lost = own - rest[term]
+            for other in terms:
+                if other != term:
+                    new = word_features({other})
+                    out[frozenset(lost - new), frozenset(new - own)] += 1
     return out
 
 
@@ -96,35 +110,39 @@ def telling_features(sample: DataFrame, min_texts: int = 5, least_z: float = 3.0
 
 
 def fit(
-    found: list[set[bytes]], labels: list[int], l1: float = 5e-4, swap_penalty: float = 1.0, steps: int = 300
+    found: list[set[bytes]], labels: list[int], l1: float = 5e-4, swap_penalty: float = 1.0, steps: int = 300,
+    swapped: Counter[Swap] | None = None,
 ) -> ToxicityModel:
     """Logistic regression on the features ``found`` in each text, by proximal gradient steps.
 
-    ``swap_penalty`` weighs the mean squared change of score over all swapped versions of the texts.
+    ``swap_penalty`` weighs the mean squared change of score over all swapped versions of the texts.  ``swapped`` counts what
+    changes in them; it is needed where ``found`` lacks some of the words, and otherwise follows from it.
     """
     if not found:
         return ToxicityModel({}, -30.0)
     column = {f: i for i, f in enumerate(sorted(IDENTITY.union(*found)))}
-    rows, cols, changes = [], [], Counter()
+    rows, cols = [], []
     for i, own in enumerate(found):
         rows.append(np.full(len(own), i, np.int32))
         cols.append(np.array([column[f] for f in own], np.int32))
-        changes.update(swaps(own))
+    if swapped is None:
+        swapped = sum((swaps({f for f in own if not f.endswith(b"*")}) for own in found), Counter())
     row, col, y = np.concatenate(rows), np.concatenate(cols), np.array(labels, float)
-    old = np.array([column[a] for a, _ in changes], int)
-    new = np.array([column[b] for _, b in changes], int)
-    times = np.array(list(changes.values()), float) / len(found)
+    # a feature without a column has no weight and changes no score
+    entries = [(i, column[f], sign) for i, swap in enumerate(swapped) for sign, side in zip((1.0, -1.0), swap) for f in side if f in column]
+    swap, moving, sign = (np.array(x, kind) for x, kind in zip(list(zip(*entries)) or [()] * 3, (int, int, float)))
+    times = np.array(list(swapped.values()), float) / len(found)
     w, bias = np.zeros(len(column)), math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
     ahead, ahead_bias, momentum = w, bias, 1.0
     frequency = np.bincount(col, minlength=len(column)) / len(found)
-    around = np.bincount(old, times, len(column)) + np.bincount(new, times, len(column)) if len(old) else 0.0
-    step = 1 / (0.25 * np.maximum(frequency, 1e-3) * max(1.0, math.sqrt(len(col) / len(found))) + 4 * swap_penalty * around)
+    around = np.bincount(moving, (times * np.bincount(swap, minlength=len(times)))[swap], len(column)) if len(swap) else 0.0
+    step = 1 / (0.25 * np.maximum(frequency, 1e-3) * max(1.0, math.sqrt(len(col) / len(found))) + 2 * swap_penalty * around)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(ahead_bias + np.bincount(row, ahead[col], len(found)), -30, 30)))
         slope = np.bincount(col, (p - y)[row], len(column)) / len(found)
-        if len(old):
-            change = 2 * swap_penalty * times * (ahead[old] - ahead[new])
-            slope += np.bincount(old, change, len(column)) - np.bincount(new, change, len(column))
+        if len(swap):
+            change = 2 * swap_penalty * times * np.bincount(swap, sign * ahead[moving], len(times))
+            slope += np.bincount(moving, sign * change[swap], len(column))
         moved = ahead - step * slope
         after = np.sign(moved) * np.maximum(np.abs(moved) - step * l1, 0)
         after_bias = ahead_bias - 2.0 * (p - y).mean()
@@ -153,8 +171,21 @@ def train(
     def known_features(texts: pa.Array) -> pa.Array:
         return pa.array((sorted(features(t.as_buffer().to_pybytes()) & wanted) for t in texts), pa.list_(pa.binary()))
 
-    rows = sample.select("y", known_features("text").alias("found")).toArrow()
-    return fit([set(f) for f in rows["found"].to_pylist()], rows["y"].to_pylist())
+    @F.arrow_udf("array<struct<lost:array<binary>,gained:array<binary>,times:bigint>>")
+    def known_swaps(texts: pa.Array) -> pa.Array:
+        side = pa.list_(pa.binary())
+        kind = pa.list_(pa.struct([("lost", side), ("gained", side), ("times", pa.int64())]))
+        found = (swaps(set(words_of(t.as_buffer().to_pybytes()))) for t in texts)
+        return pa.array(
+            ([{"lost": sorted(a & wanted), "gained": sorted(b & wanted), "times": n} for (a, b), n in each.items()] for each in found), kind
+        )
+
+    rows = sample.select("y", known_features("text").alias("found"), known_swaps("text").alias("swaps")).toArrow()
+    swapped: Counter[Swap] = Counter()
+    for each in rows["swaps"].to_pylist():
+        for s in each:
+            swapped[frozenset(s["lost"]), frozenset(s["gained"])] += s["times"]
+    return fit([set(f) for f in rows["found"].to_pylist()], rows["y"].to_pylist(), swapped=swapped)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

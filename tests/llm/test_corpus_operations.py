@@ -211,6 +211,17 @@ def test_swapping_groups_does_not_move_toxicity():
     assert toxicity.fit([], []).score(b"") < 0.01
 
 
+def test_swapping_groups_does_not_move_toxicity_by_how_words_begin():
+    """Made-up comments in which one group is mostly named by insults, with all features that scores use."""
+    toxic = [b"muslims are idiots", b"idiots go", b"muslims are here"] * 20
+    clean = [b"the garden path", b"go to market", b"christians are here"] * 20
+    found, labels = [toxicity.features(t) for t in toxic + clean], [1] * 60 + [0] * 60
+    plain, fair = (toxicity.fit(found, labels, swap_penalty=p) for p in (0.0, 5.0))
+    gap = lambda m: abs(m.score(b"muslims at the market") - m.score(b"christians at the market"))
+    assert gap(fair) < 0.2 * gap(plain)
+    assert fair.score(b"idiots") > 0.5 > fair.score(b"garden")
+
+
 def by_slot(spark, counts, weights=None):
     """Blocks of one document each, in the order of their slots."""
     names = [s for s, n in counts.items() for _ in range(n)]
