@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sluice.llm.common import SPACE_BYTES, ascii_lower_table, discard, staged, whole_text
 from sluice.llm.ngram_trie import level, write_level
 
-ORDER = 2
+ORDER = 3
 MIN_COUNT = 2
 DISCOUNT = 0.6
 #: Steps in which logarithms to base 10 are kept.

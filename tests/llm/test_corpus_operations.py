@@ -184,6 +184,14 @@ def test_repeated_passages_stay_in_the_first_document_only(spark, empty):
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_scores_use_two_words_of_context(spark):
+    texts = ["red stone falls", "old stone rests"] * 20
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    seen = spark.createDataFrame([("red stone falls",), ("red stone rests",)], "text string")
+    likely, unlikely = (r.s.score for r in seen.select(language_model.model_scores(language_model.whole_text("text"), model).alias("s")).collect())
+    assert likely > unlikely + 0.5
+
+
 def test_language_model_base_and_normalisation(docs, rows, empty):
     train = [lower(t).encode().split() + [None] for _, t, *_ in rows]
     counts = Counter(w for t in train for w in t)
