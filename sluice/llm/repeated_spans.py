@@ -1,7 +1,8 @@
 """Removal of passages that repeat across documents, by sliding spans of sentences.
 
-Every run of ``SPAN_SENTENCES`` consecutive sentences with at least ``SPAN_WORDS`` words is hashed,
-and so is each sentence with twice as many words alone, since it is a passage by itself.  The
+From each sentence, and back from each, the shortest run of at least ``SPAN_SENTENCES`` consecutive
+sentences with at least ``SPAN_WORDS`` words is hashed, so passages of short lines are covered from end to end.
+So is each sentence with twice as many words alone, since it is a passage by itself.  The
 hashes are joined over all documents.  A span stays in the document with the smallest id
 that has it, where it stands first; every sentence that another occurrence covers is removed.
 Sentences are compared in lower case and without regard to white space.
@@ -17,6 +18,8 @@ empty table.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -37,11 +40,19 @@ def sentences(text: str) -> list[str]:
 
 
 def spans_of(parts: list[str], width: int, least_words: int) -> list[tuple[int, int, int]]:
-    """(first sentence, sentences, hash) of each run of ``width`` sentences and of each long sentence."""
+    """(first sentence, sentences, hash) of each shortest run of ``width`` sentences or more, and of each long sentence."""
     words = [s.lower().split() for s in parts]
     joined, sizes = [" ".join(w) for w in words], [len(w) for w in words]
-    runs = [(i, width) for i in range(len(parts) - width + 1) if sum(sizes[i : i + width]) >= least_words]
-    runs += [(i, 1) for i, n in enumerate(sizes) if n >= 2 * least_words]
+    before = [0, *accumulate(sizes)]
+    runs = {(i, 1) for i, n in enumerate(sizes) if n >= 2 * least_words}
+    for i in range(len(parts) - width + 1):
+        end = max(i + width, bisect_left(before, before[i] + least_words))
+        if end <= len(parts):
+            runs.add((i, end - i))
+    for end in range(width, len(parts) + 1):
+        start = min(end - width, bisect_right(before, before[end] - least_words) - 1)
+        if start >= 0:
+            runs.add((start, end - start))
     return [(i, n, xxhash.xxh64_intdigest("\n".join(joined[i : i + n])) - (1 << 63)) for i, n in sorted(runs)]
 
 

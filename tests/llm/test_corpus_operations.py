@@ -184,6 +184,14 @@ def test_repeated_passages_stay_in_the_first_document_only(spark, empty):
     assert repeated_spans.remove_repeated_spans(empty).count() == 0
 
 
+def test_repeated_passages_of_short_lines_are_removed_whole():
+    """Made-up verse whose lines never have twelve words in twos."""
+    verse = "Rain on the river.\nWind in the reeds.\nNight.\nOne lamp burns.\nNo one comes down to the water at all.\nGone.\nHush.\n"
+    spans = lambda text: {h for *_, h in repeated_spans.spans_of(repeated_spans.sentences(text), 2, 12)}
+    left, n, removed = repeated_spans.without_spans(f"First own line.\n{verse}Last own line.", spans(f"Another start.\n{verse}Another end."), 2, 12)
+    assert (left, n, removed) == ("First own line.\nLast own line.", 9, 7)
+
+
 def test_scores_use_two_words_of_context(spark):
     texts = ["red stone falls", "old stone rests"] * 20
     model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
