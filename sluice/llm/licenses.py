@@ -1,8 +1,9 @@
 """Licence detection with ordered signature rules.
 
 A text is reduced to lower-case words.  Every rule is a regular expression over those words
-with a keyword that must occur before the expression is tried.  Rules come from licence names
-and from the ways in which texts refer to a licence, so each name is looked for in each way.
+with keywords, one of which must occur before the expression is tried.  Rules come from licence names
+and from the ways in which texts refer to a licence, so each name is looked for in each way.  Further
+rules know sentences from the licences themselves, for texts that quote one without its name.
 Where detections overlap, one that lies inside another of the same or a higher priority is
 dropped, so "licensed under the apache license version 2 0" is one detection and not three.
 
@@ -28,11 +29,11 @@ from sluice.llm.common import ascii_lower_table, whole_text
 #: Phrases that are counted wherever their words follow each other, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Licence label, keyword that must occur, and an expression for its name in lower-case words.
+#: Licence label, the start of a word that must occur (of several, any one), and an expression for its name in lower-case words.
 NAMES = [
     ("apache", "apache", r"apache(?: software)?(?: license)?(?: v(?:ersion)?)?(?: 2(?: 0)?)?"),
-    ("mit", "mit", r"(?:mit|expat)(?: x11)?(?: license)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd 2 clause|simplified bsd|freebsd|2 clause bsd)(?: license)?"),
+    ("mit", "mit expat", r"(?:mit|expat)(?: x11)?(?: license)?"),
+    ("bsd-2-clause", "bsd freebsd", r"(?:bsd 2 clause|simplified bsd|freebsd|2 clause bsd)(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:bsd 3 clause|new bsd|modified bsd|3 clause bsd)(?: license)?"),
     ("bsd", "bsd", r"bsd(?: style)?(?: license)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public license(?: v(?:ersion)?)?(?: 3(?: 0)?)?"),
@@ -64,7 +65,7 @@ NAMES = [
     ("cc-by-nd", "nd", r"cc by nd(?: [1-4] [05])?"),
     ("cc-by-sa", "sa", r"cc by sa(?: [1-4] [05])?"),
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial(?: [1-4] [05])?"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution share ?alike(?: [1-4] [05])?"),
+    ("cc-by-sa", "share", r"creative commons attribution share ?alike(?: [1-4] [05])?"),
     ("cc-by", "creative", r"creative commons attribution(?: [1-4] [05])?"),
     ("public-domain", "domain", r"public domain"),
     ("proprietary", "proprietary", r"proprietary(?: and confidential)?(?: license)?"),
@@ -80,10 +81,22 @@ MENTIONS = [
     (2, 0.9, r"(?:see|read|under|subject to) the {}"),
     (3, 0.6, r"{}"),
 ]
+#: Licence label, keyword, and an expression for words that only the licence's own text has.
+BODIES = [
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("boost", "hereby", r"permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("isc", "hereby", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+]
 #: What a base phrase alone says.
 PHRASE_SCORE = 0.5
 #: Names too common as plain words to count without a way of reference.
-PLAIN_WORDS = {"mit", "bsd", "apache", "proprietary", "public-domain", "zlib", "mpl"}
+PLAIN_WORDS = re.compile(
+    rb"mit|expat|bsd(?: style)?|apache(?: software)?(?: v(?:ersion)?)?(?: 2(?: 0)?)?|proprietary|public domain|zlib|mpl"
+)
 
 _TABLE = ascii_lower_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -91,9 +104,10 @@ _TABLE = ascii_lower_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 class Rule(NamedTuple):
     priority: int
     label: str
-    keyword: bytes
+    keywords: tuple[bytes, ...]
     score: float
     pattern: re.Pattern[bytes]
+    plain: bool
 
 
 class Found(NamedTuple):
@@ -106,12 +120,15 @@ class Found(NamedTuple):
 
 @lru_cache(maxsize=1)
 def rules() -> list[Rule]:
-    """Every licence name in every way of reference, by priority."""
+    """Every licence name in every way of reference, and the licences' own words, by priority."""
+    ways = [(priority, score, way, name) for priority, score, way in MENTIONS for name in NAMES]
+    ways += [(1, 1.0, "{}", body) for body in BODIES]
     out = [
-        Rule(priority, label, f" {keyword}".encode(), score, re.compile(f"(?<= ){way.format(f'(?:{name})')}(?= )".encode()))
-        for priority, score, way in MENTIONS
-        for label, keyword, name in NAMES
-        if way != "{}" or label not in PLAIN_WORDS
+        Rule(
+            priority, label, tuple(f" {k}".encode() for k in keywords.split()), score,
+            re.compile(f"(?<= ){way.format(f'(?:{name})')}(?= )".encode()), way == "{}",
+        )
+        for priority, score, way, (label, keywords, name) in ways
     ]
     return sorted(out, key=lambda r: r.priority)
 
@@ -124,12 +141,15 @@ def words_of(text: bytes) -> list[bytes]:
 def detect(words: bytes) -> list[Found]:
     """Detections in words joined by, and set in, single spaces, without those that a better one contains."""
     kept: list[Found] = []
-    present: dict[bytes, bool] = {}
+    present: dict[tuple[bytes, ...], bool] = {}
     for rule in rules():
-        if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in words
-        if present[rule.keyword]:
-            kept += [Found(m.start(), m.end(), rule.priority, rule.label, rule.score) for m in rule.pattern.finditer(words)]
+        if rule.keywords not in present:
+            present[rule.keywords] = any(k in words for k in rule.keywords)
+        if present[rule.keywords]:
+            kept += [
+                Found(m.start(), m.end(), rule.priority, rule.label, rule.score)
+                for m in rule.pattern.finditer(words) if not (rule.plain and PLAIN_WORDS.fullmatch(m[0]))
+            ]
     kept.sort(key=lambda f: (f.start, -f.end, f.priority))
     out: list[Found] = []
     reach = [-1] * (MENTIONS[-1][0] + 1)  # how far detections kept so far extend, by priority

@@ -174,6 +174,17 @@ def test_license_scan_counts_phrases_and_suppresses_contained_rules():
     assert licenses.scan(b"") == (0, 0, None, None, "", "", 0.0)
 
 
+@pytest.mark.parametrize("text, label", [
+    (b"MIT License", "mit"), (b"Apache License 2.0", "apache"), (b"Mozilla Public License 2.0", "mpl"), (b"The Expat License", "mit"),
+    (b"FreeBSD License", "bsd-2-clause"), (b"Creative Commons Attribution Share Alike 4.0", "cc-by-sa"),
+    (b"Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    (b"Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    (b"She studied at MIT and ran an Apache 2 server on BSD with zlib", ""),
+])
+def test_license_names_and_texts_count_without_a_reference(text, label):
+    assert licenses.scan(text)[5] == label
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark, empty):
     passage = "One quiet river runs past the old stone bridge tonight. Nobody in the market town had ever seen it so high."
     texts = [f"Intro number {i} is short. {passage} Closing words {i} differ here." for i in range(4)] + [None, "", "Alone."]
