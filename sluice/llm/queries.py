@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    exact_dedup, fingerprints, language_model, licenses, mixing, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
+    exact_dedup, fingerprints, language_model, licenses, mixing, packing, quality_rules, repeated_spans, simhash_dedup,
+    source_divergence, token_counts, toxicity,
 )
 from sluice.llm.common import crc_bucket, hex64, read_texts, whole_text
 
 LABEL_FOLDS, HELD_OUT_LABELS = 4, 2
 TEXT_FOLDS, HELD_OUT_TEXTS = 5, 1
+QUALITY_FOLDS, HELD_OUT_QUALITY = 3, 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +104,19 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's slot in a stream that keeps every source's share at all times."""
     return mixing.mix_schedule(_table(spark, tables_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document, from a model that never saw the held-out third's labels."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    held_out = crc_bucket("doc_id", QUALITY_FOLDS) == HELD_OUT_QUALITY
+    model = quality_rules.train(docs, labels.where(~held_out))
+    return quality_rules.quality_scores(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= quality_rules.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's most telling words."""
+    return source_divergence.source_divergence(_table(spark, tables_dir, "documents"))
