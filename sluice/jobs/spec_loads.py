@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.transforms import Step
+from sluice.operators.merge import last_writers, replay_merges
+from sluice.operators.transforms import Step, transform_chain
 from sluice.plans.pipeline import TableStore, replay_spec_loads
 from sluice.plans.spec import LoadSpec, Zone, load_spec
 from sluice.sinks.tables import read_stored
@@ -53,6 +54,13 @@ def merge_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result["outcome"]
 
 
+def merge_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order, the drop that last wrote it in the example spec run, and how many later drops that hold it were rejected."""
+    shaped = transform_chain(input_table(spark, tables_dir, "txn_landing"), ORDERS_SPEC.steps)
+    _, _, rejected = replay_merges(None, shaped, ORDERS_SPEC.processed.merge_keys, "load_id")
+    return last_writers(shaped, "transaction_id", "load_id", rejected)
+
+
 def spec_run(spark: SparkSession, tables_dir: str, spec_path: str = "configs/orders_daily.yml") -> DataFrame:
     """One stored spec (its latest version) run end to end over every order drop.
 

@@ -232,3 +232,25 @@ def replay_merges(
         "rejected",
     )
     return table, outcome, rejected
+
+
+def last_writers(batches: DataFrame, key: str, load_col: str, rejected: set[int]) -> DataFrame:
+    """Which load last wrote each key when ``batches`` were merged in load order, without replaying them.
+
+    A key's first accepted load decides how many rows it has, as every later one replaces them all.  NULL never matches, so each
+    accepted load adds its rows.  One row for each key: ``key``, ``last_load_id``, ``last_action``, ``stored_rows`` and
+    ``rejected_loads``, those that hold the key and came after its last writer.
+    """
+    load, n = F.col("load"), F.col("n")
+    held = batches.groupBy(F.col(key), F.col(load_col).alias("load")).agg(F.count(F.lit(1)).alias("n"))
+    good = ~load.isin([int(x) for x in rejected]) if rejected else F.lit(True)
+    by_key = held.groupBy(key).agg(
+        F.max(F.when(good, load)).alias("last_load_id"), F.count_if(good).alias("accepted"), F.sum(F.when(good, n)).alias("all_rows"),
+        F.min(F.when(good, F.struct("load", "n"))).alias("first"), F.collect_list(F.when(~good, load)).alias("failed"),
+    )
+    new = F.col(key).isNull() | (F.col("accepted") == 1)
+    return by_key.select(
+        key, "last_load_id", F.when(F.col("accepted") > 0, F.when(new, "insert").otherwise("update")).alias("last_action"),
+        F.coalesce(F.when(F.col(key).isNull(), F.col("all_rows")).otherwise(F.col("first.n")), F.lit(0)).alias("stored_rows"),
+        F.size(F.filter("failed", lambda x: F.col("last_load_id").isNull() | (x > F.col("last_load_id")))).cast("bigint").alias("rejected_loads"),
+    )

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType, StructType,
@@ -22,7 +23,7 @@ from pyspark.sql.types import (
 from sluice.errors import SchemaCheckError
 from sluice.operators.evolve import conform, evolved_schema
 from sluice.operators.layout import TARGET_FILE_BYTES
-from sluice.sinks.tables import _in_partitions, replace_partitions, table_exists, write_append
+from sluice.sinks.tables import in_partitions, replace_partitions, table_exists, write_append
 from sluice.workspace import fresh_dir, list_files, remove_own_dir
 
 
@@ -38,9 +39,9 @@ def _unescape(v: str) -> str:
     return "".join(out)
 
 
-def partition_files(spark: SparkSession, path: str, partition_by: list[str]) -> dict[tuple, list[int]]:
-    """File sizes per partition value tuple, from the folder listing."""
-    out: dict[tuple, list[int]] = defaultdict(list)
+def partition_listing(spark: SparkSession, path: str, partition_by: list[str]) -> dict[tuple, dict[str, int]]:
+    """Name and size of each data file by partition value tuple, from the folder listing."""
+    out: dict[tuple, dict[str, int]] = defaultdict(dict)
     root = path.rstrip("/")
     for file_path, size in list_files(spark, path):
         rel = file_path.split(root.split(":", 1)[-1], 1)[-1].strip("/")
@@ -49,10 +50,15 @@ def partition_files(spark: SparkSession, path: str, partition_by: list[str]) ->
             if "=" in seg:
                 k, v = seg.split("=", 1)
                 parts[k] = None if v == "__HIVE_DEFAULT_PARTITION__" else _unescape(v)
-        out[tuple(parts.get(c) for c in partition_by)].append(size)
+        out[tuple(parts.get(c) for c in partition_by)][rel] = size
     return dict(out)
 
 
+def partition_files(spark: SparkSession, path: str, partition_by: list[str]) -> dict[tuple, list[int]]:
+    """File sizes per partition value tuple, from the folder listing."""
+    return {part: list(files.values()) for part, files in partition_listing(spark, path, partition_by).items()}
+
+
 def compaction_plan(spark: SparkSession, path: str, partition_by: list[str], target_bytes: int = TARGET_FILE_BYTES):
     """``{partition: (files_now, bytes, planned_files)}`` for every partition folder."""
     plan = {}
@@ -71,7 +77,7 @@ def compact_table(
     if not todo:
         return {"plan": plan, "rewritten": []}
     table = spark.read.schema(schema).parquet(path)
-    chosen = table.filter(_in_partitions(partition_by, list(todo)))
+    chosen = table.filter(in_partitions(partition_by, list(todo)))
     # File-group id: partition plus a bucket below that partition's planned file count.
     planned = F.lit(1)
     for part, (_, _, n) in todo.items():
@@ -83,16 +89,44 @@ def compact_table(
     groups = sum(v[2] for v in todo.values())
     spread = chosen.withColumn("__bucket", bucket).repartition(groups, *partition_by, "__bucket").drop("__bucket")
     staging = fresh_dir(spark, "compact-stage")
+    replacing = False  # from then on, only the staged copy is sure to be whole
     try:
         spread.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
         staged = spark.read.schema(schema).parquet(staging)
+        replacing = True
         # Keep the staged layout: one task per staged file writes it back as one file.
         replace_partitions(staged, path, partition_by)
+        replacing = False
     finally:
-        remove_own_dir(spark, staging)
+        if not replacing:
+            remove_own_dir(spark, staging)
     return {"plan": plan, "rewritten": sorted(todo, key=repr)}
 
 
+def compaction_report(
+    spark: SparkSession, path: str, schema: StructType, partition_by: list[str], target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact a table and compare the listings of its files just before and just after, one row for each partition.
+
+    ``rewritten`` tells whether any file of the partition was replaced; ``rows`` counts what the files hold afterwards.
+    """
+    before = partition_listing(spark, path, partition_by)
+    compact_table(spark, path, schema, partition_by, target_bytes)
+    after = partition_listing(spark, path, partition_by)
+    listed = [
+        (*part, len(old), sum(old.values()), len(new := after.get(part, {})), sum(new.values()), old.keys() != new.keys())
+        for part, old in before.items()
+    ]
+    sizes = ["files_before", "bytes_before", "files_after", "bytes_after"]
+    shape = ", ".join([f"`{c}` string" for c in partition_by] + [f"{c} bigint" for c in sizes] + ["rewritten boolean"])
+    keys = [F.col(c).cast("string").alias(f"__{c}") for c in partition_by]
+    counts = spark.read.schema(schema).parquet(path).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    files = spark.createDataFrame(listed, shape)
+    same = reduce(Column.__and__, [files[c].eqNullSafe(counts[f"__{c}"]) for c in partition_by])
+    rows = F.coalesce("rows", F.lit(0)).alias("rows")
+    return files.join(counts, same, "left").select(*partition_by, *sizes, rows, "rewritten")
+
+
 def _reads_as(stored: DataType, wider: DataType) -> bool:
     """Whether Parquet files that hold the first type can be read as the second."""
     if isinstance(stored, DecimalType) and isinstance(wider, DecimalType):

@@ -11,9 +11,10 @@ scan of the key and partition columns alone.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,26 @@ def read_stored(spark: SparkSession, target: str, schema: StructType | None = No
     return spark.table(target)
 
 
+def stored_folder(spark: SparkSession, target: str) -> str:
+    """The folder that holds a table's files, given its path or catalog name."""
+    if is_path(target):
+        return target
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {target}")
+    return about.filter(F.col("col_name") == "Location").first()["data_type"]
+
+
+def stored_schema(batch: DataFrame, target: str, partition_by: list[str]) -> StructType:
+    """The schema of a stored table that ``batch`` is written to.
+
+    Partition values of a path table are only folder names, so their types are the batch's.
+    """
+    spark = batch.sparkSession
+    if not is_path(target):
+        return spark.table(target).schema
+    stored = spark.read.parquet(target).schema
+    return StructType([f for f in stored.fields if f.name not in partition_by] + [batch.schema[p] for p in partition_by])
+
+
 def _writer(df: DataFrame, mode: str, partition_by: list[str] | None):
     if partition_by:
         # Cluster rows by partition value so each folder gets few files; adaptive
@@ -133,15 +154,111 @@ def _escape(v: str) -> str:
 
 
 def empty_partitions(spark: SparkSession, target: str, partition_by: list[str], values: list[tuple], schema) -> None:
-    """Leave the given partitions of a path table holding no rows.
+    """Leave the given partitions of a stored table holding no rows.
 
     Each folder is overwritten by Spark with an empty batch, so a merge that
     moves a partition's last row elsewhere leaves nothing behind there.
     """
     data_cols = [f for f in schema.fields if f.name not in partition_by]
     empty = spark.createDataFrame([], StructType(data_cols))
+    folder = stored_folder(spark, target)
     for v in values:
-        empty.write.mode("overwrite").parquet(_partition_folder(target, partition_by, v))
+        empty.write.mode("overwrite").parquet(_partition_folder(folder, partition_by, v))
+    if values and not is_path(target):
+        spark.catalog.refreshTable(target)
+
+
+def rewrite_partitions(rows: DataFrame, target: str, partition_by: list[str], touched: list[tuple]) -> None:
+    """Make ``rows`` all that the ``touched`` partitions of a stored table hold; other partitions keep their files.
+
+    The rows may come from the table itself.  They are staged first, and the staged copy stays if the table could not be
+    written as a whole.
+    """
+    if not touched:
+        return
+    spark = rows.sparkSession
+    staging = fresh_dir(spark, "partitions-stage")
+    replacing = False  # from then on, only the staged copy is sure to be whole
+    try:
+        _writer(rows, "overwrite", partition_by).parquet(staging)
+        staged = spark.read.schema(table_schema(rows, partition_by)).parquet(staging)
+        present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
+        replacing = True
+        if present:
+            replace_partitions(staged, target, partition_by)
+        # Spark stores an empty partition value as NULL
+        emptied = {tuple(None if v == "" else v for v in t) for t in touched} - present
+        empty_partitions(spark, target, partition_by, sorted(emptied, key=repr), staged.schema)
+        replacing = False
+    finally:
+        if not replacing:
+            remove_own_dir(spark, staging)
+
+
+def touched_partitions(rows: DataFrame, partition_by: list[str]) -> list[tuple]:
+    """The partition values that occur in ``rows``."""
+    return [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
+
+
+def delete_rows(spark: SparkSession, target: str, doomed: DataFrame, on: Column, partition_by: list[str], schema: StructType | None = None) -> int:
+    """Erase every stored row that ``on`` matches with a row of ``doomed``, from the data files too.
+
+    Only partitions that hold such rows are rewritten; a table without partitions counts as one.  ``on`` names the stored columns
+    and those of ``doomed``, which must differ.  Returns the number of partitions rewritten.
+    """
+    stored = read_stored(spark, target, schema)
+    hit, kept = (stored.join(doomed, on, how) for how in ("left_semi", "left_anti"))
+    if partition_by:
+        touched = touched_partitions(hit, partition_by)
+        rewrite_partitions(kept.filter(in_partitions(partition_by, touched)), target, partition_by, touched)
+        return len(touched)
+    if hit.isEmpty():
+        return 0
+    staging = fresh_dir(spark, "delete-stage")
+    kept.write.parquet(staging)
+    write_overwrite(spark.read.schema(stored.schema).parquet(staging), target)
+    remove_own_dir(spark, staging)
+    return 1
+
+
+def replace_matching(batch: DataFrame, target: str, key: str, values: DataFrame, partition_by: list[str]) -> None:
+    """Store ``batch`` in place of all stored rows whose ``key`` is among ``values``, a table of that one column.
+
+    Storing the same batch again changes nothing, also after a stop half-way.  Nothing is rewritten as long as the table has no such
+    rows, and an absent table is created.
+    """
+    spark = batch.sparkSession
+    rows = batch
+    if table_exists(spark, target):
+        schema = stored_schema(batch, target, partition_by)
+        doomed = values.select(F.col(key).alias("__value"))
+        delete_rows(spark, target, doomed, F.col(key) == F.col("__value"), partition_by, schema)
+        rows = align_to(batch, spark.createDataFrame([], schema))
+    write_append(rows, target, partition_by)
+
+
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+    """Replace a catalog table by one that is written in full beside it first.
+
+    Whatever fails before the new table is complete leaves the old one as it was; the exchange itself only changes the catalog and
+    renames a folder.  ``df`` may read the old table.
+    """
+    spark = df.sparkSession
+    new = f"{name}_new_{uuid.uuid4().hex[:8]}"
+    # partitions that the catalog tracks would keep the folder that they were written to when the table is renamed
+    tracked = "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(tracked)
+    spark.conf.set(tracked, "false")
+    try:
+        _save(df, new, "errorifexists", partition_by)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {new}")
+        raise
+    finally:
+        spark.conf.set(tracked, before)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    spark.catalog.refreshTable(name)
 
 
 def merge_into(
@@ -162,10 +279,9 @@ def merge_into(
     if not table_exists(spark, target):
         _save(df, target, "errorifexists", partition_by)
         return {"created": True, "inserted": None, "partitions": None}
-    columns = (spark.read.parquet(target) if is_path(target) else spark.table(target)).columns
-    if lost := {c.lower() for c in columns} - {c.lower() for c in df.columns}:
+    schema = stored_schema(df, target, partition_by)
+    if lost := {c.lower() for c in schema.fieldNames()} - {c.lower() for c in df.columns}:
         raise SchemaCheckError(f"the batch lacks columns of {target}: {', '.join(sorted(lost))}")
-    schema = table_schema(df, partition_by)
     stored = read_stored(spark, target, schema)
     staging = fresh_dir(spark, "merge-stage")
     replacing = False  # from then on, only the staged copy is sure to be whole
@@ -179,21 +295,9 @@ def merge_into(
             # Partitions touched: those of the batch and of stored rows with a batch key.
             batch_keys = source.filter(non_null_keys(source, keys)).select(*keys).distinct()
             hit_parts = stored.select(*keys, *partition_by).join(batch_keys, on=keys, how="left_semi")
-            touched = [
-                tuple(r)
-                for r in source.select(*partition_by).unionByName(hit_parts.select(*partition_by)).distinct().collect()
-            ]
-            stored_touched = stored.filter(_in_partitions(partition_by, touched))
-            merged = merge_rows(stored_touched, source, keys, check=False)
-            _writer(merged, "overwrite", partition_by).parquet(staging + "/merged")
-            staged = spark.read.schema(schema).parquet(staging + "/merged")
-            present = {tuple(r) for r in staged.select(*partition_by).distinct().collect()}
-            replacing = True
-            replace_partitions(staged, target, partition_by)
-            emptied = [tv for tv in touched if tv not in present]
-            if emptied and is_path(target):
-                empty_partitions(spark, target, partition_by, emptied, schema)
-            replacing = False
+            touched = touched_partitions(source.select(*partition_by).unionByName(hit_parts.select(*partition_by)), partition_by)
+            stored_touched = stored.filter(in_partitions(partition_by, touched))
+            rewrite_partitions(merge_rows(stored_touched, source, keys, check=False), target, partition_by, touched)
             return {"created": False, "partitions": len(touched)}
         merged = merge_rows(stored, source, keys, check=False)
         merged.write.mode("overwrite").parquet(staging + "/merged")
@@ -206,7 +310,7 @@ def merge_into(
             remove_own_dir(spark, staging)
 
 
-def _in_partitions(partition_by: list[str], values: list[tuple]):
+def in_partitions(partition_by: list[str], values: list[tuple]):
     """Filter on partition columns that Spark can prune folders with."""
     if len(partition_by) == 1:
         col = F.col(partition_by[0])

@@ -7,6 +7,8 @@ empty result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,8 +23,8 @@ EXACT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
-    # An unquoted empty field reads as NULL (through this sentinel), a quoted one as ''.
-    "nullValue": "\u0000",
+    # An unquoted empty field reads as NULL, through a text drawn anew by each process so that no field can hold it; a quoted one as ''.
+    "nullValue": f"null {uuid.uuid4()}",
     "emptyValue": "",
 }
 
