@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Callable
+from functools import cache
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +51,40 @@ def discard(rows: DataFrame) -> None:
         remove_own_dir(rows.sparkSession, path)
 
 
+_kept_in_worker: list[Callable[[], None]] = []
+
+
+def keep_in_worker(forget: Callable[[], None]) -> None:
+    """Note how to forget what an operation keeps in a Python worker between its batches."""
+    if forget not in _kept_in_worker:
+        _kept_in_worker.append(forget)
+
+
+@cache
+def _allocator() -> ctypes.CDLL:
+    """The C library, told to take large pieces of memory from the system one by one, so that it gives them back once they are free."""
+    library = ctypes.CDLL(None)
+    if hasattr(library, "mallopt"):
+        library.mallopt(-3, 1 << 18)  # M_MMAP_THRESHOLD
+    return library
+
+
+def trim_memory() -> None:
+    """Give memory that earlier batches left in this Python worker back to the system."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_allocator(), "malloc_trim"):
+        _allocator().malloc_trim(0)
+
+
+def free_worker() -> None:
+    """Free what earlier operations kept in this Python worker, which Spark uses again for later ones."""
+    if _kept_in_worker:
+        while _kept_in_worker:
+            _kept_in_worker.pop()()
+        gc.collect()
+    trim_memory()
+
+
 def whole_text(text_col: str) -> Column:
     """The text column, with NULL counted as the empty text."""
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))

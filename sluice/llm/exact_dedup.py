@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from sluice.llm.common import ascii_lower_table, staged, whole_text
+from sluice.llm.common import ascii_lower_table, free_worker, staged, whole_text
 
 #: Filter positions per document; with two probes about 0.4 % of documents are false positives.
 BITS_PER_ROW = 32
@@ -40,6 +40,7 @@ _LOWER = ascii_lower_table(b"")
 @F.arrow_udf(BinaryType())
 def text_digest(texts: pa.Array) -> pa.Array:
     """SHA-256 of each text after lower-casing A-Z."""
+    free_worker()
     return pa.array(
         (hashlib.sha256(t.as_buffer().to_pybytes().translate(_LOWER)).digest() for t in texts), pa.binary()
     )

@@ -30,6 +30,8 @@ import heapq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.common import staged
+
 BLOCK_DOCS = 8
 #: What given weights add up to once they are whole numbers.
 WEIGHT_UNITS = 1 << 40
@@ -155,19 +157,27 @@ def mix_schedule(
     )
 
 
-def mixed(
+def placed(
     docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", source_col: str = "source",
     position_col: str = "position",
 ) -> DataFrame:
-    """``docs`` sorted by their slots, over partitions that each hold a stretch of the stream.
+    """``docs`` with ``position_col``, the place of each row in the mixed stream; the rows themselves stay where they are.
 
-    ``position_col`` is added; sorting by it gives the order again after the rows were stored or shuffled.  Rows
-    that repeat an id share a position.
+    Sorting by it gives the stream, whenever that is needed.  Rows that repeat an id share a position.
     """
     plan = mix_schedule(docs, weights, id_col=id_col, source_col=source_col)
     position = F.col("slot") * BLOCK_DOCS + F.col("place")
-    places = plan.groupBy(F.col(id_col).alias("place_id")).agg(F.min(position).alias("at"))
+    # stored first, so that Spark knows its size and need not move whole texts to join a small table
+    places = staged(plan.groupBy(F.col(id_col).alias("place_id")).agg(F.min(position).alias("at")), "places")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != position_col]).alias("row")
     rows = docs.select(row, F.col(id_col).alias("id")).join(places, F.col("id").eqNullSafe(F.col("place_id")))
-    ordered = rows.repartitionByRange("at").sortWithinPartitions("at")
-    return ordered.select("row.*", F.col("at").alias(position_col))
+    return rows.select("row.*", F.col("at").alias(position_col))
+
+
+def mixed(
+    docs: DataFrame, weights: dict[str | None, float] | None = None, id_col: str = "doc_id", source_col: str = "source",
+    position_col: str = "position",
+) -> DataFrame:
+    """``placed`` rows sorted by their positions, over partitions that each hold a stretch of the stream."""
+    rows = placed(docs, weights, id_col, source_col, position_col)
+    return rows.repartitionByRange(position_col).sortWithinPartitions(position_col)

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.llm.common import SPACE_BYTES, ascii_lower_table, staged, whole_text
+from sluice.llm.common import SPACE_BYTES, ascii_lower_table, free_worker, staged, whole_text
 from sluice.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -57,6 +57,7 @@ def fingerprint(text: Column, width: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
+        free_worker()
         digest = xxhash.xxh64_intdigest
         return pa.array(
             (majority_bits([digest(s, HASH_SEED) for s in shingles(t.as_buffer().to_pybytes(), width)]) for t in texts),
@@ -162,4 +163,4 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     found = near_duplicate_groups(docs, id_col, text_col)
     dropped = staged(found.where(f"`{id_col}` <> component_id").select(F.col(id_col).alias("dropped_id")).distinct(), "dropped")
-    return docs.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")

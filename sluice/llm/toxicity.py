@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
-from sluice.llm.common import staged, whole_text
+from sluice.llm.common import free_worker, staged, whole_text
 from sluice.llm.licenses import words_of
 
 #: Labelled rows that a model learns from at most.
@@ -92,6 +92,7 @@ def swaps(words: set[bytes]) -> Counter[Swap]:
 
 @F.arrow_udf(ArrayType(BinaryType()))
 def text_features(texts: pa.Array) -> pa.Array:
+    free_worker()
     return pa.array((list(features(t.as_buffer().to_pybytes())) for t in texts), pa.list_(pa.binary()))
 
 
@@ -188,11 +189,14 @@ def train(
     return fit([set(f) for f in rows["found"].to_pylist()], rows["y"].to_pylist(), swapped=swapped)
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one more column, ``toxicity``: the model's score of each text."""
+def toxicity_scores(
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", score_col: str = "toxicity"
+) -> DataFrame:
+    """``docs`` with one more column, ``score_col``: the model's score of each text."""
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
+        free_worker()
         return pa.array((model.score(t.as_buffer().to_pybytes()) for t in texts), pa.float64())
 
-    return docs.withColumn("toxicity", scored(whole_text(text_col)))
+    return docs.withColumn(score_col, scored(whole_text(text_col)))

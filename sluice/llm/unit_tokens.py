@@ -29,7 +29,7 @@ _WORD_AND_MARKS = re.compile(f"({_WORD.pattern})({_MARKS}*)")
 MARKS_AFTER_WORD = rf"([{_LETTERS}0-9])({_MARKS}+)([{_LETTERS}0-9\s]|$)"
 _NOTHING = re.compile(r"(?!)")
 #: Distinct words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 120_000
 #: Units in one text given to the tokenizer; longer texts take more time a unit.
 ENCODED_AT_ONCE = 100
 

@@ -290,3 +290,21 @@ def test_mixing_places_every_document_once(docs, rows, empty):
     assert len({r.slot for r in got}) == len(rows)
     assert sorted(r.doc_id for r in mixing.mixed(docs).collect()) == sorted(r[0] for r in rows)
     assert mixing.mix_schedule(empty).count() == 0
+
+
+def test_pipeline_stages_keep_clean_rows_and_all_columns(spark, tmp_path):
+    """Made-up documents, a third of them insults, with columns that are named like those the stages work with."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS, k=40)) + (" you idiots" if i % 3 == 0 else "") for i in range(300)]
+    texts += [texts[1], texts[1].upper(), texts[2] + " end", None, "", None]
+    rows = [(i, t, "s" if i % 2 else None, 7, 8.5, "p") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, dropped_id long, toxicity double, digest string")
+    spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 300, 2)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    stages, kept = dict(corpus_pipeline.STAGES), docs
+    for name in list(stages)[:4]:
+        kept = stages[name](spark, kept, str(tmp_path))
+        assert set(docs.columns) <= set(kept.columns), name
+    left = {r.doc_id: r for r in kept.collect()}
+    assert all((i in left) == (i % 3 > 0) for i in range(3, 300))
+    assert len({lower(texts[i]) for i in left}) == len(left) and {r.toxicity for r in left.values()} == {8.5}
+    assert sorted(r.position for r in left.values()) == sorted({r.position for r in left.values()})
