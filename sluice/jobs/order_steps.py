@@ -17,7 +17,10 @@ from sluice.functions.orders import ORDER_LINES_SCHEMA, norm_text, parsed_props,
 from sluice.functions.timeparse import parse_order_time, parse_time_basic, utc_date, utc_month_start
 from sluice.operators import quality as Q
 from sluice.operators.transforms import check_steps, cast_column, derive_column, rename_column, steps_from_rows, transform_chain
+from sluice.plans.pipeline import TableStore, run_spec
+from sluice.plans.spec import LoadSpec, Zone
 from sluice.sources.inputs import input_table
+from sluice.workspace import fresh_dir
 
 ID_COLS = ["order_id", "load_id", "line_no"]
 ORDERS_DAILY = "configs/orders_daily.yml"
@@ -250,14 +253,15 @@ def _daily_rules(spark: SparkSession, tables_dir: str) -> list[Q.Rule]:
 
 
 def quality_gate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report of the daily orders spec's rules over its transformed rows.
+    """The report that the gate of the daily orders spec stored when the landed orders were run through it.
 
-    The gate itself (:func:`sluice.operators.quality.quality_gate`) raises on
-    the first failure; this job returns the report that the gate decides on.
+    A failed rule rejects the batch: raw keeps it, and nothing is written to processed.
     """
-    rules = _daily_rules(spark, tables_dir)
-    rows = spec_chain(spark, tables_dir, ORDERS_DAILY)
-    return Q.quality_report(rows, rules).select("entry_no", "rule", "subject", "violations", "passed")
+    steps = check_steps(steps_from_rows(spec_rows(spark, tables_dir, ORDERS_DAILY, "transformations")))
+    spec = LoadSpec({}, Zone("raw.orders", "overwrite"), Zone("processed.orders", "append"), [], steps, _daily_rules(spark, tables_dir))
+    store = TableStore(fresh_dir(spark, "quality-gate"))
+    run_spec(spark, spec, _landing(spark, tables_dir), store, input_name=ORDERS_DAILY)
+    return spark.read.schema(Q.REPORT_SCHEMA).parquet(store.gate_reports)
 
 
 def rule_violation_rows_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

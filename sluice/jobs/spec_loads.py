@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.operators.merge import last_writers, replay_merges
 from sluice.operators.transforms import Step, transform_chain
 from sluice.plans.pipeline import TableStore, replay_spec_loads
-from sluice.plans.spec import LoadSpec, Zone, load_spec
+from sluice.plans.spec import LoadSpec, Zone
 from sluice.sinks.tables import read_stored
 from sluice.sources.inputs import input_table
 from sluice.workspace import fresh_dir
@@ -59,20 +59,3 @@ def merge_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     shaped = transform_chain(input_table(spark, tables_dir, "txn_landing"), ORDERS_SPEC.steps)
     _, _, rejected = replay_merges(None, shaped, ORDERS_SPEC.processed.merge_keys, "load_id")
     return last_writers(shaped, "transaction_id", "load_id", rejected)
-
-
-def spec_run(spark: SparkSession, tables_dir: str, spec_path: str = "configs/orders_daily.yml") -> DataFrame:
-    """One stored spec (its latest version) run end to end over every order drop.
-
-    Returns one row per load: ``load_id, status, error`` as the run ledger
-    records it.  The raw and processed tables stay in the run's folder.
-    """
-    from sluice.jobs.specs import latest_specs
-
-    specs = latest_specs(input_table(spark, tables_dir, "spec_files")).filter(F.col("spec_path") == spec_path)
-    text = specs.collect()[0]["spec_yaml"]
-    landing = input_table(spark, tables_dir, "txn_landing")
-    store = TableStore(fresh_dir(spark, "spec-run"))
-    result = replay_spec_loads(spark, load_spec(text), landing, store)
-    rows = [(int(k), s, e) for k, (s, e) in sorted(result["status"].items())]
-    return spark.createDataFrame(rows, "load_id bigint, status string, error string")
