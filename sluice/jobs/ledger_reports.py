@@ -105,6 +105,43 @@ def partition_file_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per input path: its deliveries, its last status in the ledger, its landed rows, and what does not fit together.
+
+    ``missing_lines`` counts the lines below the header, up to the last one landed, that no row holds.
+    """
+    none = {"deliveries": F.lit(0).cast("bigint"), "last_status": F.lit(None).cast("string"), "landed_rows": F.lit(0).cast("bigint"),
+            "lines": F.lit(0).cast("bigint"), "last_line": F.lit(1).cast("bigint")}
+
+    def facts(df: DataFrame, path: str, **known) -> DataFrame:
+        return df.select(F.col(path).alias("path"), *[known.get(c, empty).alias(c) for c, empty in none.items()])
+
+    delivered = input_table(spark, tables_dir, "input_files").groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    recorded = latest_state(_events(spark, tables_dir))
+    lines = input_table(spark, tables_dir, "txn_landing").groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    landed = lines.groupBy("source_file").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("line_no") > 1).alias("below"), F.greatest(F.max("line_no"), F.lit(1)).alias("last")
+    )
+    together = (
+        facts(delivered, "path", deliveries=F.col("n"))
+        .unionByName(facts(recorded, "input", last_status=F.col("status")))
+        .unionByName(facts(landed, "source_file", landed_rows=F.col("n"), lines=F.col("below"), last_line=F.col("last")))
+    )
+    per_path = together.groupBy("path").agg(
+        F.sum("deliveries").alias("deliveries"), F.max("last_status").alias("last_status"), F.sum("landed_rows").alias("landed_rows"),
+        (F.max("last_line") - 1 - F.sum("lines")).alias("missing_lines"),
+    )
+    completed = F.col("last_status").eqNullSafe("completed")
+    problems = {
+        "incomplete": F.col("missing_lines") > 0,
+        "not_landed": completed & (F.col("landed_rows") == 0),
+        "unlisted": F.col("deliveries") == 0,
+        "unrecorded": ~completed & (F.col("landed_rows") > 0),
+    }
+    found = F.array_compact(F.array(*[F.when(holds, F.lit(code)) for code, holds in problems.items()]))
+    return per_path.withColumn("problems", found)
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what these jobs return.
 
@@ -170,3 +207,20 @@ SELECT ingestion_date, CAST(files AS BIGINT) AS files, CAST(total_bytes AS BIGIN
        files > greatest(1, ceil(total_bytes / 134217728)) AS compact
 FROM g
 """
+
+LANDING_RECONCILIATION_SQL = _LAST_EVENT_SQL + """
+, paths AS (SELECT path FROM input_files UNION SELECT input FROM load_runs UNION SELECT source_file FROM txn_landing),
+  f AS (
+    SELECT path, (SELECT count(*) FROM input_files i WHERE i.path = p.path) AS deliveries,
+           (SELECT status FROM last l WHERE rn = 1 AND l.input = p.path) AS last_status,
+           (SELECT count(*) FROM txn_landing t WHERE t.source_file = p.path) AS landed_rows,
+           coalesce((SELECT greatest(max(line_no), 1) - 1 - count(DISTINCT line_no) FILTER (WHERE line_no >= 2)
+                     FROM txn_landing t WHERE t.source_file = p.path), 0) AS missing_lines
+    FROM paths p)
+SELECT *, list_filter([CASE WHEN missing_lines > 0 THEN 'incomplete' END,
+                       CASE WHEN last_status = 'completed' AND landed_rows = 0 THEN 'not_landed' END,
+                       CASE WHEN deliveries = 0 THEN 'unlisted' END,
+                       CASE WHEN landed_rows > 0 AND last_status IS DISTINCT FROM 'completed' THEN 'unrecorded' END],
+                      lambda x: x IS NOT NULL) AS problems
+FROM f
+"""

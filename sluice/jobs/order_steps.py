@@ -112,14 +112,13 @@ def expr_conditional(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def expr_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per element of each row's JSON array of order lines."""
-    t = _landing(spark, tables_dir)
+def exploded_lines(orders: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and typed fields of each element of the orders' JSON arrays of lines."""
     lines = whole_json(F.col("order_lines"), ORDER_LINES_SCHEMA)
-    exploded = t.select(*ID_COLS, F.posexplode(lines).alias("pos", "line"))
+    exploded = orders.select(*keep, F.posexplode(lines).alias("pos", "line"))
     price = F.col("line.unit_price").try_cast("decimal(12,2)")
     return exploded.select(
-        *ID_COLS,
+        *keep,
         F.col("pos").cast("int"),
         F.col("line.sku").alias("sku"),
         F.col("line.qty").cast("int").alias("qty"),
@@ -128,6 +127,11 @@ def expr_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def expr_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of each row's JSON array of order lines."""
+    return exploded_lines(_landing(spark, tables_dir), ID_COLS)
+
+
 def expr_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fields of the props JSON, nested ones included, and its compact form."""
     t = _landing(spark, tables_dir).withColumn("__p", parsed_props(F.col("props")))
@@ -247,7 +251,8 @@ def check_predicate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(Q.quality_report(t, [Q.Rule(1, "custom", (), "amount >= 0")]))
 
 
-def _daily_rules(spark: SparkSession, tables_dir: str) -> list[Q.Rule]:
+def daily_rules(spark: SparkSession, tables_dir: str) -> list[Q.Rule]:
+    """The quality rules of the daily orders spec."""
     rules = Q.rules_from_rows(spec_rows(spark, tables_dir, ORDERS_DAILY, "validations"))
     return Q.check_rules(rules)
 
@@ -258,7 +263,7 @@ def quality_gate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     A failed rule rejects the batch: raw keeps it, and nothing is written to processed.
     """
     steps = check_steps(steps_from_rows(spec_rows(spark, tables_dir, ORDERS_DAILY, "transformations")))
-    spec = LoadSpec({}, Zone("raw.orders", "overwrite"), Zone("processed.orders", "append"), [], steps, _daily_rules(spark, tables_dir))
+    spec = LoadSpec({}, Zone("raw.orders", "overwrite"), Zone("processed.orders", "append"), [], steps, daily_rules(spark, tables_dir))
     store = TableStore(fresh_dir(spark, "quality-gate"))
     run_spec(spark, spec, _landing(spark, tables_dir), store, input_name=ORDERS_DAILY)
     return spark.read.schema(Q.REPORT_SCHEMA).parquet(store.gate_reports)
@@ -266,7 +271,7 @@ def quality_gate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_violation_rows_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows breaking each rule of the daily orders spec."""
-    rules = _daily_rules(spark, tables_dir)
+    rules = daily_rules(spark, tables_dir)
     rows = spec_chain(spark, tables_dir, ORDERS_DAILY)
     return Q.violation_rows(rows, rules, ["transaction_id", "load_id", "line_no", "source_file"])
 

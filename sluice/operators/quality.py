@@ -283,3 +283,26 @@ def violation_rows(df: DataFrame, rules: Iterable[Rule], keep: list[str]) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def broken_rules(df: DataFrame, rules: Iterable[Rule], within: list[str]) -> DataFrame:
+    """``df`` with ``broken_rules``: for each row, the rules that it breaks, as kind and subject; empty for a good row.
+
+    A ``unique`` rule holds among rows that agree in the columns ``within``.
+    """
+    out, broken = df, []
+    for i, r in enumerate(check_rules(rules)):
+        if r.kind == "non_null":
+            broken += [F.when(F.col(c).isNull(), F.lit(f"non_null {c}")) for c in r.columns]
+            continue
+        if r.kind == "custom":
+            bad = ~F.expr(r.condition)
+        else:
+            keys = list(dict.fromkeys([*within, *r.columns]))
+            names = {k: f"__{i}_{n}" for n, k in enumerate(keys)}
+            repeated = _unique_violations(df, tuple(keys)).select(*[F.col(k).alias(n) for k, n in names.items()], F.lit(True).alias(f"__{i}"))
+            out = out.join(repeated, [F.col(k).eqNullSafe(F.col(n)) for k, n in names.items()], "left")
+            bad = F.col(f"__{i}")
+        broken.append(F.when(bad, F.lit(f"{r.kind} {r.subject}")))
+    found = F.array_compact(F.array(*broken)) if broken else F.array()
+    return out.select(*df.columns, found.cast("array<string>").alias("broken_rules"))

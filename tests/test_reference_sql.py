@@ -27,6 +27,7 @@ CASES = [
     (L.stuck_runs, L.STUCK_RUNS_SQL),
     (L.content_copy_groups, L.CONTENT_COPY_GROUPS_SQL),
     (L.partition_file_plan, L.PARTITION_FILE_PLAN_SQL),
+    (L.landing_reconciliation, L.LANDING_RECONCILIATION_SQL),
 ]
 
 
