@@ -1,8 +1,8 @@
 """Language-model scores of texts from an n-gram trie counted over the whole corpus.
 
 Words are lower-cased runs without white space; each text ends with an end token, which is also the
-context of its first word.  Every word is counted.  Longer n-grams are kept from ``MIN_COUNT``
-occurrences on; what the others leave, and a discount on those kept, goes to the next shorter
+context of its first word.  Every word is counted.  Longer n-grams are kept from ``min_count``
+occurrences on, which can be 1; what the others leave, and a discount on those kept, goes to the next shorter
 context, so the probabilities after any context add up to one.  They are kept as whole steps of
 their logarithm.
 
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.common import SPACE_BYTES, ascii_lower_table, discard, staged, whole_text
-from sluice.llm.ngram_trie import level, write_level
+from sluice.llm.ngram_trie import as_counts, level, write_level
 
 ORDER = 3
 MIN_COUNT = 2
@@ -109,8 +109,8 @@ def joined(shorter: np.ndarray, hashes: np.ndarray, size: int, length: int) -> n
     return np.where((context >= 0) & (shorter >= 0), context * size + shorter, -1)
 
 
-def _counted(docs: DataFrame, model: NgramModel | None) -> DataFrame:
-    """``key``, ``amount``: how often each n-gram one longer than those of ``model``, or each word, occurs."""
+def _counted(docs: DataFrame, model: NgramModel | None, min_count: int = 1) -> DataFrame:
+    """``key``, ``amount``: how often each n-gram one longer than those of ``model``, or each word, occurs; at least ``min_count`` times."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,26 +120,33 @@ def _counted(docs: DataFrame, model: NgramModel | None) -> DataFrame:
             else:
                 found, seen, _ = model.numbered(hashes)
                 keys = joined(found[-1], hashes, model.sizes[-1], len(found))
-                often = seen >= MIN_COUNT  # an n-gram is no more frequent than its words
+                often = seen >= min_count  # an n-gram is no more frequent than its words
                 keys = keys[(keys >= 0) & often & np.concatenate(([False], often[:-1]))]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(keys, return_counts=True)], ["key", "amount"])
 
     found = docs.mapInArrow(counts, "key long, amount long").groupBy("key").agg(F.sum("amount").alias("amount"))
-    return staged(found if model is None else found.where(F.col("amount") >= MIN_COUNT), "ngram-counts")
+    return staged(found if min_count == 1 else found.where(F.col("amount") >= min_count), "ngram-counts")
 
 
-def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramModel:
-    """Count a model of ``order`` over all rows of ``docs``."""
+def check_keys(size: int) -> None:
+    """Refuse a level of ``size`` n-grams if keys made of two of their numbers would not fit 64 bits."""
+    if size * size >= 1 << 63:
+        raise ValueError(f"{size} n-grams of one length are too many for longer ones; raise min_count or lower order")
+
+
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER, min_count: int = MIN_COUNT) -> NgramModel:
+    """Count a model of ``order`` over all rows of ``docs``, with n-grams of two or more words from ``min_count`` occurrences on."""
     texts = docs.select(whole_text(text_col).cast("binary").alias("text"))
     rows = _counted(texts, None)
     size, tokens = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("amount"), F.lit(0))).first()
     if not size:
         return NgramModel(None, (), (), (), 0)
-    words = write_level(rows, size, lambda keys, amounts: [amounts.astype("<u4")], "words")
+    words = write_level(rows, size, lambda keys, amounts: [as_counts(amounts)], "words")
     discard(rows)
     model = NgramModel(words, (), (), (size,), tokens)
     for n in range(2, order + 1):
-        rows = _counted(texts, model)
+        check_keys(model.sizes[-1])
+        rows = _counted(texts, model, min_count)
         longer, shorter = rows.count(), model.sizes[-1]
         if not longer:
             break
@@ -158,7 +165,7 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> NgramM
             lower = from_steps(level(below).value(suffix, 0)) if model.grams else model.base(level(below).value(suffix, 0))
             back = from_steps(level(backs).find(context, 0)[1])
             own = (amounts - DISCOUNT) / level(below).value(context, column)
-            return [to_steps(np.log10(own + 10 ** (back + lower))), *([amounts.astype("<u4")] if more else [])]
+            return [to_steps(np.log10(own + 10 ** (back + lower))), *([as_counts(amounts)] if more else [])]
 
         grams = write_level(rows, longer, logs, "ngrams")
         for table in (rows, masses):

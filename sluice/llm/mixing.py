@@ -1,16 +1,16 @@
 """Interleaving sources to target weights, each document's slot worked out on its own.
 
-Every source's documents form a queue of blocks with equally many documents.  Two queues with the
-weights a and b merge evenly: of the first n slots, the one gets n * a / (a + b), rounded to the nearest
+Every source's documents form a queue of blocks with equally many documents, and blocks are placed by halves.
+Two queues with the weights a and b merge evenly: of the first n slots, the one gets n * a / (a + b), rounded to the nearest
 whole number, and the other gets the rest.  Merged queues merge again, up a tree, until one stream
-is left.  A block's slot follows from its number and the weights on its way up by whole-number arithmetic, so
+is left.  A half's slot follows from its number and the weights on its way up by whole-number arithmetic, so
 no schedule is stored or repeated, and the weights are exact for streams of any length.
 
-Each merge adds at most half a block to what a source is off its target, and passes on that part of the
-merged queue's own error that the source has a share in.  So no source is ever more than two blocks
-off its weight times the slots so far, however long the stream; of two trees the one with the lower bound is
-taken, which mostly keeps every source within one block.  ``release`` and ``deadline`` are the slots
-from and before which a block would be placed if its source were never a block off.
+Each merge adds at most half a slot to what a source is off its target, and passes on that part of the
+merged queue's own error that the source has a share in.  Where the lightest queues merge first, that share at least halves with
+every second merge, so the sum stays below two slots; another tree is taken only if its sum is lower.  So no source is ever a whole
+block off its weight times the slots so far, however long the stream.  ``release`` and ``deadline`` are the slots from and
+before which a half has to be placed for that.
 
 Documents are numbered within their source by counting in ``groups`` of their own first, so a source that holds
 most rows is numbered in parallel.
@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 from sluice.llm.common import staged
 
 BLOCK_DOCS = 8
+#: Documents that one slot takes: half a block.
+SLOT_DOCS = BLOCK_DOCS // 2
 #: What given weights add up to once they are whole numbers.
 WEIGHT_UNITS = 1 << 40
 #: Sources up to which the slower search for a better tree is made.
@@ -79,7 +81,7 @@ def most_room_first(weights: dict[str, int]) -> dict[str, Path]:
 
 
 def most_off(paths: dict[str, Path]) -> float:
-    """Blocks that a source can be off its target at most."""
+    """Slots that a source can be off its target at most."""
     worst = 0.0
     for path in paths.values():
         off = 0.0
@@ -122,10 +124,10 @@ def numbered(rows: DataFrame, groups: int) -> DataFrame:
 
 
 def mix_schedule(
-    docs: DataFrame, weights: dict[str | None, float] | None = None, block: int = BLOCK_DOCS,
+    docs: DataFrame, weights: dict[str | None, float] | None = None, slot_docs: int = SLOT_DOCS,
     id_col: str = "doc_id", source_col: str = "source",
 ) -> DataFrame:
-    """Per row of ``docs``: its id and source, its ``block``, the block's ``release``, ``deadline`` and ``slot``, and ``place`` in the block."""
+    """Per row of ``docs``: its id and source, the ``half`` of a block it is in, that half's ``release``, ``deadline`` and ``slot``, and ``place`` in it."""
     rows = docs.select(source_key(source_col).alias("source"), F.col(source_col).alias("name"), F.col(id_col).alias("id"))
     counts = {r["source"]: r["n"] for r in rows.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     whole = counts
@@ -144,16 +146,16 @@ def mix_schedule(
     ] if counts else []
     paths = docs.sparkSession.range(1).select(F.inline(F.array(*plan).cast(shape) if plan else F.lit(None).cast(shape)))
     groups = max(64, sum(counts.values()) // 50_000)
-    blocks = numbered(rows, groups).withColumn("block", F.floor(F.col("number") / block))
+    halves = numbered(rows, groups).withColumn("half", F.floor(F.col("number") / slot_docs))
     times = {
-        "release": f"(cast(block as decimal(19,0)) * {units}BD) div own",
-        "deadline": f"(cast(block + 1 as decimal(19,0)) * {units}BD + own - 1) div own",
-        "slot": "aggregate(path, block, (i, m) -> (cast(2 * i + 1 as decimal(19,0)) * m.whole - m.rounded) div m.twice)",
+        "release": f"(cast(greatest(half - 1, 0) as decimal(19,0)) * {units}BD) div own",
+        "deadline": f"(cast(half + 2 as decimal(19,0)) * {units}BD + own - 1) div own",
+        "slot": "aggregate(path, half, (i, m) -> (cast(2 * i + 1 as decimal(19,0)) * m.whole - m.rounded) div m.twice)",
     }
     # the broadcast table has one row for each source
-    return blocks.join(F.broadcast(paths), F.col("source") == F.col("path_source")).select(
-        F.col("id").alias(id_col), F.col("name").alias(source_col), "block",
-        *[F.expr(e).alias(c) for c, e in times.items()], F.pmod("number", F.lit(block)).alias("place"),
+    return halves.join(F.broadcast(paths), F.col("source") == F.col("path_source")).select(
+        F.col("id").alias(id_col), F.col("name").alias(source_col), "half",
+        *[F.expr(e).alias(c) for c, e in times.items()], F.pmod("number", F.lit(slot_docs)).alias("place"),
     )
 
 
@@ -166,7 +168,7 @@ def placed(
     Sorting by it gives the stream, whenever that is needed.  Rows that repeat an id share a position.
     """
     plan = mix_schedule(docs, weights, id_col=id_col, source_col=source_col)
-    position = F.col("slot") * BLOCK_DOCS + F.col("place")
+    position = F.col("slot") * SLOT_DOCS + F.col("place")
     # stored first, so that Spark knows its size and need not move whole texts to join a small table
     places = staged(plan.groupBy(F.col(id_col).alias("place_id")).agg(F.min(position).alias("at")), "places")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != position_col]).alias("row")

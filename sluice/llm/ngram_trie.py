@@ -43,6 +43,11 @@ def pack_block(keys: np.ndarray, values: list[np.ndarray]) -> bytes:
     return b"".join([head, pointers.tobytes(), *(v.tobytes() for v in values), low])
 
 
+def as_counts(amounts: np.ndarray) -> np.ndarray:
+    """Counts in four bytes each, or in eight where a block holds one that needs them."""
+    return amounts.astype("<u4" if amounts.max() < 1 << 32 else "<u8")
+
+
 class Block:
     """One mapped file."""
 
@@ -90,7 +95,7 @@ class Level:
 
     def find(self, keys: np.ndarray, *columns: int) -> list[np.ndarray]:
         """The number of each key in the level, or -1, and its values in ``columns``, 0 where it is missing."""
-        out = [np.full(len(keys), -1, np.int64), *(np.zeros(len(keys), np.uint32) for _ in columns)]
+        out = [np.full(len(keys), -1, np.int64), *(np.zeros(len(keys), np.int64) for _ in columns)]
         where = np.searchsorted(self._firsts, keys, "right") - 1
         for i, block in enumerate(self._blocks):
             at = np.flatnonzero(where == i)
@@ -103,7 +108,7 @@ class Level:
 
     def value(self, numbers: np.ndarray, column: int) -> np.ndarray:
         """A value of the keys with the given numbers."""
-        out = np.zeros(len(numbers), np.uint32)
+        out = np.zeros(len(numbers), np.int64)
         where = np.searchsorted(self._starts, numbers, "right") - 1
         for i, block in enumerate(self._blocks):
             at = np.flatnonzero(where == i)

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sluice.llm import (
-    exact_dedup, fingerprints, language_model, licenses, mixing, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
+    exact_dedup, fingerprints, language_model, licenses, mixing, ngram_trie, packing, repeated_spans, simhash_dedup, token_counts, toxicity,
 )
 
 WORDS = "the of and river stone light morning window paper garden silver winter bridge candle market".split()
@@ -225,6 +225,32 @@ def test_language_model_base_and_normalisation(docs, rows, empty):
     assert language_model.train(empty).tokens == 0
 
 
+def test_probabilities_after_any_context_add_up_to_one(spark):
+    """All words after a context, with n-grams seen once kept and left out."""
+    texts = ["red stone falls", "red stone rests", "old stone rests", "red leaf", "old old stone falls"]
+    words = sorted({w for t in texts for w in t.split()})
+    train = spark.createDataFrame([(t,) for t in texts], "text string")
+    for min_count in (1, 2):
+        model = language_model.train(train, min_count=min_count)
+        for context in ([b"red", b"stone"], [b"old"], [b"falls", b"old"]):
+            ways = []
+            for word in [*words, None]:
+                hashes, _ = language_model.stream(pa.array([b" ".join([*context, *([word.encode()] if word else [])])], pa.binary()))
+                ways.append(model.numbered(hashes)[2][len(context) + 1])
+            unseen = model.base(np.zeros(1))[0]  # its share shrinks with what longer contexts take
+            assert 1 - 10 ** unseen - 0.002 < sum(10 ** w for w in ways) < 1.002
+
+
+def test_counts_need_not_fit_32_bits(tmp_path):
+    keys, amounts = np.array([3, 7, 1 << 61]), np.array([5, 4_294_967_301, 1])
+    for name, some in (("all", slice(0, 3)), ("few", slice(0, 1))):
+        (tmp_path / name).write_bytes(ngram_trie.pack_block(keys[some], [ngram_trie.as_counts(amounts[some])]) + b"\n")
+        level = ngram_trie.Level([str(tmp_path / name)])
+        assert level.find(keys[some], 0)[1].tolist() == level.value(np.arange(len(keys[some])), 0).tolist() == amounts[some].tolist()
+    with pytest.raises(ValueError, match="too many"):
+        language_model.check_keys(3_100_000_000)
+
+
 def test_swapping_groups_does_not_move_toxicity():
     """Made-up comments in which one group is only ever named by insults."""
     toxic = [{b"muslims", b"idiots"}, {b"idiots", b"go"}, {b"muslims", b"are"}] * 20
@@ -250,20 +276,35 @@ def test_swapping_groups_does_not_move_toxicity_by_how_words_begin():
 
 
 def by_slot(spark, counts, weights=None):
-    """Blocks of one document each, in the order of their slots."""
+    """Documents with a slot each, in the order of their slots."""
     names = [s for s, n in counts.items() for _ in range(n)]
     docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, source string")
-    return sorted(mixing.mix_schedule(docs, weights, block=1).collect(), key=lambda r: r.slot)
+    return sorted(mixing.mix_schedule(docs, weights, slot_docs=1).collect(), key=lambda r: r.slot)
 
 
 def test_mixing_stays_within_a_block_of_the_target(spark):
     shares, sent = {"a": 100, "b": 60, "c": 39, "d": 1}, Counter()
     for slot, r in enumerate(by_slot(spark, shares)):
-        assert r.release <= r.slot == slot < r.deadline and r.block == sent[r.source]
+        assert r.release <= r.slot == slot < r.deadline and r.half == sent[r.source]
         sent[r.source] += 1
         assert all(abs(sent[s] - n * (slot + 1) / 200) < 1 for s, n in shares.items())
 
 
+def test_no_source_is_ever_a_block_off_its_weight(spark):
+    """Random weights, from nearly equal to nearly all for one source; a block takes two slots."""
+    rng = random.Random(11)
+    for _ in range(4):
+        counts = {f"s{i}": max(1, int(200 * rng.random() ** rng.choice([1, 6]))) for i in range(rng.randint(2, 30))}
+        total, sent = sum(counts.values()), Counter()
+        for slot, r in enumerate(by_slot(spark, counts)):
+            sent[r.source] += 1
+            assert r.slot == slot and r.release <= slot < r.deadline
+            assert all(abs(sent[s] - n * (slot + 1) / total) < 2 for s, n in counts.items())
+    for _ in range(2000):
+        weights = {str(i): max(1, int(1e9 * rng.random() ** rng.choice([1, 9, 40]))) for i in range(rng.randint(2, 40))}
+        assert mixing.most_off(mixing.lightest_first(weights)) < 2
+
+
 def test_small_sources_last_to_the_end_of_a_long_stream(spark):
     counts, sent = {"hot": 20_000, "odd": 4_995, "rare": 5}, Counter()
     for slot, r in enumerate(by_slot(spark, counts)):
@@ -285,7 +326,7 @@ def test_packed_sequences_follow_the_mixed_order(spark):
 
 
 def test_mixing_places_every_document_once(docs, rows, empty):
-    got = mixing.mix_schedule(docs, block=1).collect()
+    got = mixing.mix_schedule(docs, slot_docs=1).collect()
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
     assert len({r.slot for r in got}) == len(rows)
     assert sorted(r.doc_id for r in mixing.mixed(docs).collect()) == sorted(r[0] for r in rows)
