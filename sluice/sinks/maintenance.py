@@ -79,15 +79,13 @@ def compact_table(
     table = spark.read.schema(schema).parquet(path)
     chosen = table.filter(in_partitions(partition_by, list(todo)))
     # File-group id: partition plus a bucket below that partition's planned file count.
-    planned = F.lit(1)
-    for part, (_, _, n) in todo.items():
-        match = F.lit(True)
-        for c, v in zip(partition_by, part):
-            match = match & F.col(c).cast("string").eqNullSafe(F.lit(v))
-        planned = F.when(match, F.lit(n)).otherwise(planned)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), planned)
+    sizes = ", ".join(["`__planned` int", *(f"`__{c}` string" for c in partition_by)])
+    planned = spark.createDataFrame([(n, *part) for part, (_, _, n) in todo.items()], sizes)
+    same = reduce(Column.__and__, [F.col(c).cast("string").eqNullSafe(F.col(f"__{c}")) for c in partition_by], F.lit(True))
+    chosen = chosen.join(F.broadcast(planned), same)
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), "__planned")
     groups = sum(v[2] for v in todo.values())
-    spread = chosen.withColumn("__bucket", bucket).repartition(groups, *partition_by, "__bucket").drop("__bucket")
+    spread = chosen.withColumn("__bucket", bucket).repartition(groups, *partition_by, "__bucket").select(*schema.fieldNames())
     staging = fresh_dir(spark, "compact-stage")
     replacing = False  # from then on, only the staged copy is sure to be whole
     try:

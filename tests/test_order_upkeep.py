@@ -99,3 +99,11 @@ def test_compaction_reduces_files_and_leaves_single_ones(spark, tmp_path):
     }
     assert report["one"].bytes_before == report["one"].bytes_after == sum(n for p, n in list_files(spark, path) if "day=one" in p)
     assert spark_rows(spark.read.schema(df.schema).parquet(path)) == spark_rows(df)
+
+
+def test_listings_leave_out_hidden_files_and_folders(spark, tmp_path):
+    for name in ("day=1/part-b", "day=1/part-a", "_log/0", "day=1/_done", "day=1/.part-a.crc"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(b"123")
+    assert list_files(spark, str(tmp_path)) == [(f"file:{tmp_path}/day=1/part-{x}", 3) for x in "ab"]
+    assert list_files(spark, str(tmp_path), "-b") == [(f"file:{tmp_path}/day=1/part-b", 3)] and list_files(spark, f"{tmp_path}/none") == []
