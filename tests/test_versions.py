@@ -9,7 +9,7 @@ from sluice.errors import SchemaCheckError
 from sluice.functions.orders import ORDER_LINES_SCHEMA, parsed_props, whole_json
 from sluice.operators.selection import kth_distinct
 from sluice.operators.versions import account_versions, row_changes
-from sluice.plans.pipeline import TableStore, land_raw, run_spec
+from sluice.plans.pipeline import TableStore, land_loads, land_raw, run_spec
 from sluice.sinks.maintenance import append_evolved
 
 VALUES = "email string, tier string, credit_limit int, is_active boolean"
@@ -51,6 +51,19 @@ def test_landing_a_load_again_under_another_date_replaces_it(spark, tmp_path):
     assert [(r.v, str(r.ingestion_date)) for r in spark.read.parquet(target).collect()] == [("c", "2026-01-02")]
 
 
+def test_landing_many_loads_at_once_equals_landing_each(spark, tmp_path):
+    rows = [("a", 1), ("a", 1), ("b", 1), ("c", 2), (None, 3)]
+    df, days = spark.createDataFrame(rows, "v string, sent bigint"), {1: "2026-01-01", 2: "2026-01-01", 3: "2026-01-03"}
+    given = spark.createDataFrame([(n, n + 10, day) for n, day in days.items()], "sent bigint, load_id bigint, ingestion_date string")
+    once, each = str(tmp_path / "once"), str(tmp_path / "each")
+    for _ in range(2):
+        land_loads(df, once, ["ingestion_date"], "sent", given)
+    for n, day in days.items():
+        land_raw(df.filter(df.sent == n).drop("sent"), each, "append", ["ingestion_date"], n + 10, day)
+    stored = [sorted(map(repr, spark.read.parquet(path).collect())) for path in (once, each)]
+    assert stored[0] == stored[1] and len(stored[0]) == 5
+
+
 def test_a_failed_gate_keeps_raw_and_stores_its_report(spark, tmp_path):
     spec = {
         "source": {"type": "file"}, "raw": {"table_name": "raw.t", "mode": "append"},
