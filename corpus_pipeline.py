@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of the documents, in their mixed order, that fill training sequences."""
+    """The pieces of the documents that fill training sequences, whose sources take turns by tokens as they are mixed."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), order_col="position")
 
 

@@ -320,11 +320,36 @@ def test_packed_sequences_follow_the_mixed_order(spark):
     position = {r.doc_id: r.position for r in ordered.collect()}
     pieces = corpus_pipeline.pack_sequences(spark, ordered.repartition(5, "text"), "").collect()
     packed = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)) if p.start == 0]
-    assert packed == sorted(position, key=position.get) and len(packed) == 2000
+    size, mixed, want = {p.doc_id: p.doc_tokens for p in pieces}, sorted(position, key=position.get), []
+    for part in (mixed[i : i + 256] for i in range(0, 2000, 256)):  # in each round, a source sends what its balance covers
+        queues = [[i for i in part if (i % 10 == 0) == small] for small in (False, True)]
+        given = [max(1.0, 8 / len(part) * sum(size[i] for i in q)) for q in queues]
+        balance = [0.0, 0.0]
+        while any(queues):
+            for k, q in enumerate(queues):
+                balance[k] += given[k]
+                while q and size[q[0]] <= balance[k]:
+                    balance[k] -= size[q[0]]
+                    want.append(q.pop(0))
+    assert packed == want and len(packed) == 2000
     for n in range(100, 801, 100):  # the roots of the counts are as 1 to 3
         assert abs(sum(i % 10 == 0 for i in packed[:n]) - n / 4) <= 12
 
 
+def test_packing_in_a_given_order_gives_sources_their_turns_by_tokens(spark):
+    """Made-up documents: by position, 128 of the source with long texts come first, then as many of the other, and so on."""
+    rows = [(i, "stone " * (30 if i % 256 < 128 else 10), "long" if i % 256 < 128 else "short", i) for i in range(512)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, position long").repartition(5)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(docs, path, length=256, order_col="position").collect()
+    sent = defaultdict(Counter)
+    for p in pieces:
+        sent[p.sequence_id // 4]["long" if p.doc_id % 256 < 128 else "short"] += p.length
+    want = 31 / (31 + 11)
+    full = [c for c in sent.values() if c.total() == 1024]
+    assert len(full) >= 10 and all(abs(c["long"] / c.total() - want) < 0.15 for c in full)
+
+
 def test_mixing_places_every_document_once(docs, rows, empty):
     got = mixing.mix_schedule(docs, slot_docs=1).collect()
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
