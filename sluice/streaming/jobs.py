@@ -102,7 +102,9 @@ def gate_files(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
         replace_partitions(tagged, raw_path, [BATCH_COL])
-        shaped = tagged.withColumn("amount", to_double(F.col("amount")))
+        # the many small files are read only once
+        landed = read_stored(spark, raw_path, tagged.schema).filter(F.col(BATCH_COL) == batch_id)
+        shaped = landed.withColumn("amount", to_double(F.col("amount")))
         verdicts = _file_verdicts(shaped, rules)
         bad = {f: why for f, why in verdicts.items() if why}
         good = shaped.filter(~F.col("source_file").isin(list(bad))) if bad else shaped

@@ -13,7 +13,7 @@ from sluice.operators.ledger import latest_state, read_ledger
 from sluice.plans.pipeline import CatalogStore, run_spec
 from sluice.plans.spec import load_spec
 from sluice.sources.from_spec import read_source, source_problem
-from sluice.streaming import spec_stream
+from sluice.streaming import jobs, spec_stream
 
 DDL = "id bigint, note string, file string"
 ROWS = [(1, "a,\n\"b\"", "f1"), (2, None, "f1"), (3, "", "f2"), (4, " x ", "f2"), (4, " x ", "f2"), (5, "\0", "f2")]
@@ -130,3 +130,13 @@ def test_a_stream_judges_every_file_and_survives_a_stop_between_its_writes(spark
     assert state == {"f1": "completed", "f2": "failed", "f3": "completed", "f4": "failed"}
     with pytest.raises(SpecError, match="append"):
         spec_stream.run_stream_spec(spark, replace(spec, raw=replace(spec.raw, mode="overwrite")), store, str(tmp_path / "c2"))
+
+
+def test_streamed_files_are_judged_from_the_raw_table(spark, tmp_path, monkeypatch):
+    ddl, at = "order_id string, amount string, source_file string", {n: str(tmp_path / n) for n in ("watch", "raw", "done", "ledger", "log")}
+    write_csv(spark.createDataFrame([("a", "1", "f1"), ("b", "-1", "f2"), ("c", "2", "f2"), ("d", None, "f3")], ddl), at["watch"], "append")
+    judge, read = jobs._file_verdicts, []
+    monkeypatch.setattr(jobs, "_file_verdicts", lambda df, rules: read.extend(df.inputFiles()) or judge(df, rules))
+    jobs.gate_files(spark, at["watch"], spark.createDataFrame([], ddl).schema, at["raw"], at["done"], at["ledger"], at["log"])
+    assert read and all("/raw/" in f for f in read)
+    assert sorted(r.order_id for r in spark.read.parquet(at["done"]).collect()) == ["a", "d"]
