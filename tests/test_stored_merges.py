@@ -71,6 +71,14 @@ def test_storing_an_input_again_changes_nothing(spark, target):
     assert stored(spark, target) == [(2, "f2", "y")]
 
 
+def test_storing_a_new_input_rewrites_nothing(spark, target, monkeypatch):
+    store(spark, target, [(1, "f1", "x")])
+    monkeypatch.setattr(tables, "delete_rows", lambda *args: pytest.fail("looked for rows to erase"))
+    batch = spark.createDataFrame([(2, "f2", "x"), (3, None, "x")], SCHEMA)
+    tables.replace_matching(batch, target, "v", batch.select("v").distinct(), ["p"])
+    assert stored(spark, target) == spark_rows(spark.createDataFrame([(1, "f1", "x"), (2, "f2", "x"), (3, None, "x")], SCHEMA))
+
+
 def test_a_table_is_replaced_only_by_a_whole_one(spark):
     name = f"t_{uuid.uuid4().hex[:8]}"
     store(spark, name, [(1, "a", "x"), (2, "b", "y")])
