@@ -21,8 +21,11 @@ from sluice.operators.ledger import append_events
 from sluice.operators.quality import Rule, quality_report
 from sluice.sinks.tables import merge_into, read_stored, replace_partitions, table_exists
 from sluice.sources.files import EXACT_CSV_OPTIONS
+from sluice.workspace import few_listing_tasks
 
 BATCH_COL = "_batch_id"
+#: Reading tasks whose rows for one partition value are stored together.
+TASKS_PER_FILE = 64
 
 
 def csv_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -32,9 +35,10 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType, max_files:
     return reader.csv(folder)
 
 
-def _run(writer) -> None:
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(spark: SparkSession, writer) -> None:
+    with few_listing_tasks(spark):
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
@@ -42,9 +46,15 @@ def _run(writer) -> None:
 def ingest_files(
     spark: SparkSession, folder: str, schema: StructType, raw_path: str, checkpoint: str, partition_by: list[str]
 ) -> None:
-    """Append every newly arrived CSV file of ``folder`` to the raw table once."""
-    stream = csv_stream(spark, folder, schema)
+    """Append every newly arrived CSV file of ``folder`` to the raw table once.
+
+    Rows of one partition value that some neighbouring tasks read are stored as one file, so many small files arriving together do
+    not stay as many.
+    """
+    stream = csv_stream(spark, folder, schema).withColumn("__read", F.floor(F.spark_partition_id() / TASKS_PER_FILE))
+    stream = stream.repartition(*partition_by, "__read").drop("__read")
     _run(
+        spark,
         stream.writeStream.format("parquet")
         .partitionBy(*partition_by)
         .option("checkpointLocation", checkpoint)
@@ -65,7 +75,7 @@ def volume_by_day(
         counts = read_stored(spark, counts_path, batch.schema)
         volume_report(counts).write.mode("overwrite").parquet(report_path)
 
-    _run(per_file.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
+    _run(spark, per_file.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert))
 
 
 def volume_report(counts: DataFrame) -> DataFrame:
@@ -115,7 +125,7 @@ def gate_files(
             [(f, None, "failed" if why else "completed", why, 1) for f, why in sorted(verdicts.items())],
         )
 
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
+    _run(spark, stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
 
 
 def _file_verdicts(df: DataFrame, rules: list[Rule]) -> dict[str, str | None]:
@@ -183,4 +193,4 @@ def upsert_changes(
         rows = cdc.project(base.join(keys, "account_id", "left_semi"), touched)
         merge_into(rows, processed_path, ["account_id"])
 
-    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
+    _run(spark, stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
